@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainsift.functions.scalar import epoch_seconds, hex_epoch, truncate_utf8, utf8_bytes
+from chainsift.operators import activity as A
+from chainsift.operators import blocks as B
+from chainsift.operators import checks as K
 from chainsift.operators import clean as C
+from chainsift.operators import events as E
+from chainsift.operators import sketches as S
 from chainsift.plans import reports as R
 from chainsift.plans import views as V
-from chainsift.schemas import TEXT_COLUMN_BYTES
+from chainsift.schemas import EXPORT_TABLES, TEXT_COLUMN_BYTES
 from chainsift.session import run_dir, use_utc
+from chainsift.sources import export_files as X
 from chainsift.sources.tables import read_table, scan_date
 
 AS_OF = V.DEFAULT_AS_OF
@@ -193,3 +199,171 @@ def nightly_reports(spark, root, as_of=AS_OF):
         "score_addresses": scores,
     }
     return R.run_report_folder(spark, R.REPORT_SQL_DIR, tables, f"{base}/reports", as_of)
+
+
+# ------------------------------------------------------------- data checks
+
+def duplicate_transaction_keys(spark, root):
+    return K.duplicate_transaction_keys(_tables(spark, root, "chain_txs"))
+
+
+def duplicate_block_numbers(spark, root):
+    return K.duplicate_block_numbers(_tables(spark, root, "chain_blocks"))
+
+
+def duplicate_receipt_keys(spark, root):
+    return K.duplicate_receipt_keys(_tables(spark, root, "tx_receipts"))
+
+
+def duplicate_log_keys(spark, root):
+    return K.duplicate_log_keys(_tables(spark, root, "event_logs"))
+
+
+def duplicate_label_addresses(spark, root):
+    return K.duplicate_label_addresses(_labels(spark, root))
+
+
+def _export_tables(spark, root):
+    return dict(zip(EXPORT_TABLES, _tables(spark, root, *EXPORT_TABLES)))
+
+
+def missing_required_fields(spark, root):
+    return K.missing_required_fields(_export_tables(spark, root))
+
+
+def missing_export_dates(spark, root, start="2023-12-01", end="2024-03-01"):
+    return K.missing_export_dates(_export_tables(spark, root), start, end)
+
+
+def key_conflicts(spark, root):
+    loaded, batch = _tables(spark, root, "chain_txs", "tx_reexport")
+    return K.key_conflicts(batch, loaded)
+
+
+def drop_replaced_blocks(spark, root):
+    loaded, batch = _tables(spark, root, "chain_txs", "tx_reexport")
+    return K.drop_replaced_blocks(loaded, batch)
+
+
+def orphan_transactions(spark, root):
+    txs, blocks = _tables(spark, root, "chain_txs", "chain_blocks")
+    return K.orphan_transactions(txs, blocks)
+
+
+def missing_receipts(spark, root):
+    txs, receipts = _tables(spark, root, "chain_txs", "tx_receipts")
+    return K.missing_receipts(txs, receipts)
+
+
+def chain_continuity(spark, root):
+    return K.chain_continuity(_tables(spark, root, "chain_blocks"))
+
+
+# ------------------------------------------------------------------ blocks
+
+def block_range_manifest(spark, root):
+    """First and last block per day, stored as a dated start,end manifest
+    and read back."""
+    ranges = B.block_range_by_day(_tables(spark, root, "chain_blocks"))
+    path = run_dir(spark, "manifest") + "/blocks_meta"
+    X.write_block_manifest(ranges, path)
+    return X.read_block_manifest(spark, path)
+
+
+def block_interval_stats(spark, root):
+    return B.block_interval_stats(_tables(spark, root, "chain_blocks"))
+
+
+def validator_block_counts(spark, root):
+    return B.validator_block_counts(_tables(spark, root, "chain_blocks"))
+
+
+# ------------------------------------------------------------------ events
+
+def parse_log_events(spark, root):
+    return E.parse_log_events(_tables(spark, root, "event_logs"))
+
+
+def event_counts_by_contract(spark, root):
+    return E.event_counts_by_contract(_tables(spark, root, "event_logs"))
+
+
+def token_transfer_volume(spark, root):
+    return E.token_transfer_volume(_tables(spark, root, "event_logs"))
+
+
+# ---------------------------------------------------------------- activity
+
+def _by_hash(spark, root, *columns):
+    return V.transactions_by_hash(_tables(spark, root, "chain_txs"), columns)
+
+
+def daily_activity(spark, root):
+    return A.daily_activity(_by_hash(spark, root, "from_address", "to_address", "timestamp"))
+
+
+def daily_new_wallets(spark, root):
+    return A.daily_new_wallets(_by_hash(spark, root, "from_address", "timestamp"))
+
+
+def rolling_30d_active_wallets(spark, root, start="2023-12-01", end="2024-03-01"):
+    return A.rolling_active_wallets(_by_hash(spark, root, "from_address", "timestamp"),
+                                    start, end)
+
+
+def top_destinations_per_day(spark, root, k: int = 5):
+    return A.top_destinations_per_day(_by_hash(spark, root, "to_address", "timestamp"), k)
+
+
+def wallet_retention(spark, root, as_of=AS_OF):
+    reduced = _by_hash(spark, root, "from_address", "to_address", "timestamp")
+    return A.wallet_retention(V.previous_period(reduced, as_of), V.current_period(reduced, as_of))
+
+
+def exchange_flows_daily(spark, root):
+    txs = _by_hash(spark, root, "from_address", "to_address", "value", "timestamp")
+    return A.exchange_flows_daily(txs, _tables(spark, root, "exchange_wallets"))
+
+
+def net_value_per_wallet(spark, root):
+    txs = _by_hash(spark, root, "hash", "block_number", "from_address", "to_address", "value")
+    return A.net_value_per_wallet(txs, _tables(spark, root, "tx_receipts"))
+
+
+def largest_transfers(spark, root, k: int = 100):
+    txs = _by_hash(spark, root, "hash", "from_address", "to_address", "value", "timestamp")
+    return A.largest_transfers(txs, k)
+
+
+def failure_rate_by_contract(spark, root):
+    txs = _by_hash(spark, root, "hash", "block_number", "to_address")
+    return A.failure_rate_by_contract(txs, _tables(spark, root, "tx_receipts"))
+
+
+def step_fees_daily(spark, root):
+    return A.step_fees_daily(C.clean_receipts(_tables(spark, root, "tx_receipts")))
+
+
+def method_calls_by_contract(spark, root):
+    txs = _by_hash(spark, root, "to_address", "from_address", "data_type", "data")
+    return A.method_calls_by_contract(txs)
+
+
+def late_transactions(spark, root):
+    txs = _by_hash(spark, root, "block_number", "block_date", "timestamp")
+    blocks = B.block_times(_tables(spark, root, "chain_blocks"))
+    return A.late_transactions(txs, blocks)
+
+
+# ------------------------------------------------------------- sketches
+
+def approx_active_wallets_daily(spark, root):
+    return S.approx_active_wallets_daily(_by_hash(spark, root, "from_address", "timestamp"))
+
+
+def approx_value_quantiles(spark, root):
+    return S.approx_value_quantiles(_by_hash(spark, root, "value", "timestamp"))
+
+
+def approx_top_destinations(spark, root):
+    return S.approx_top_destinations(_by_hash(spark, root, "to_address"))
