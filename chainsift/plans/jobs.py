@@ -18,6 +18,7 @@ from chainsift.operators import checks as K
 from chainsift.operators import clean as C
 from chainsift.operators import events as E
 from chainsift.operators import sketches as S
+from chainsift.plans import loads as LD
 from chainsift.plans import reports as R
 from chainsift.plans import views as V
 from chainsift.schemas import EXPORT_TABLES, TEXT_COLUMN_BYTES
@@ -367,3 +368,49 @@ def approx_value_quantiles(spark, root):
 
 def approx_top_destinations(spark, root):
     return S.approx_top_destinations(_by_hash(spark, root, "to_address"))
+
+
+# ------------------------------------------------------------------- loads
+
+def _quarantined(spark, raw: DataFrame, base: str, name: str) -> DataFrame:
+    """Write rejected raw rows to ``<base>/quarantine/<name>``; return clean rows."""
+    C.rejected_transactions(raw).write.mode("overwrite").parquet(f"{base}/quarantine/{name}")
+    return C.clean_transactions(raw)
+
+
+def reload_transactions_full(spark, root):
+    """Replace the transactions table with every exported date in one write."""
+    base = run_dir(spark, "reload")
+    clean = _quarantined(spark, _tables(spark, root, "chain_txs"), base, "chain_txs")
+    LD.reload_full(clean, f"{base}/transactions")
+    return LD.read_loaded(spark, f"{base}/transactions")
+
+
+def write_clustered_by_block(spark, root):
+    """Clean transactions written by date, blocks kept whole and sorted."""
+    base = run_dir(spark, "clustered")
+    clean = C.clean_transactions(_tables(spark, root, "chain_txs"))
+    LD.write_clustered(clean, f"{base}/transactions")
+    return LD.read_loaded(spark, f"{base}/transactions")
+
+
+def load_transactions_replace_by_block(spark, root):
+    """Load all exported transactions, then merge the re-export by block."""
+    base = run_dir(spark, "merge")
+    table = f"{base}/transactions"
+    target_raw, batch_raw = _tables(spark, root, "chain_txs", "tx_reexport")
+    LD.reload_full(_quarantined(spark, target_raw, base, "chain_txs"), table)
+    batch = _quarantined(spark, batch_raw, base, "tx_reexport")
+    LD.replace_by_block(spark, table, batch, f"{base}/staging")
+    return LD.read_loaded(spark, table)
+
+
+def load_transactions_append(spark, root):
+    """Key-checked daily appends into an empty table; refused dates and
+    their conflicting hashes are written beside it."""
+    base = run_dir(spark, "append")
+    table = f"{base}/transactions"
+    clean = _quarantined(spark, _tables(spark, root, "chain_txs"), base, "chain_txs")
+    refused = LD.append_by_date(spark, table, clean, f"{base}/staging")
+    refused.write.mode("overwrite").parquet(f"{base}/refused_dates")
+    return LD.read_loaded(spark, table)
