@@ -154,9 +154,13 @@ def _publish(spark, report: DataFrame, name: str, as_of, order) -> DataFrame:
     return ordered
 
 
-_DEST_ORDER = [F.desc("total_active_wallets"), F.asc_nulls_last("to_address"),
-               F.asc_nulls_last("name")]
-_CHANGE_ORDER = [F.asc("delta"), F.asc_nulls_last("to_address"), F.asc_nulls_last("name")]
+def _dest_order():
+    return [F.desc("total_active_wallets"), F.asc_nulls_last("to_address"),
+            F.asc_nulls_last("name")]
+
+
+def _change_order():
+    return [F.asc("delta"), F.asc_nulls_last("to_address"), F.asc_nulls_last("name")]
 
 
 def tx_per_wallet(spark, root, as_of=AS_OF):
@@ -167,14 +171,14 @@ def tx_per_wallet(spark, root, as_of=AS_OF):
 def tx_per_destination(spark, root, as_of=AS_OF):
     cur = current_period(spark, root, as_of)
     report = R.tx_per_destination(cur, _labels(spark, root))
-    return _publish(spark, report, "tx_per_destination", as_of, _DEST_ORDER)
+    return _publish(spark, report, "tx_per_destination", as_of, _dest_order())
 
 
 def wallet_activity_change(spark, root, as_of=AS_OF):
     reduced = reduced_transactions(spark, root)
     report = R.wallet_activity_change(V.previous_period(reduced, as_of),
                                       V.current_period(reduced, as_of), _labels(spark, root))
-    return _publish(spark, report, "wallet_activity_change", as_of, _CHANGE_ORDER)
+    return _publish(spark, report, "wallet_activity_change", as_of, _change_order())
 
 
 def publish_report_csv(spark, root, as_of=AS_OF):
