@@ -17,6 +17,8 @@ from chainsift.operators import blocks as B
 from chainsift.operators import checks as K
 from chainsift.operators import clean as C
 from chainsift.operators import events as E
+from chainsift.operators import graph as G
+from chainsift.operators import models as M
 from chainsift.operators import sketches as S
 from chainsift.plans import loads as LD
 from chainsift.plans import reports as R
@@ -418,3 +420,28 @@ def load_transactions_append(spark, root):
     refused = LD.append_by_date(spark, table, clean, f"{base}/staging")
     refused.write.mode("overwrite").parquet(f"{base}/refused_dates")
     return LD.read_loaded(spark, table)
+
+
+# ------------------------------------------------------- graph and models
+
+def wallet_transfer_components(spark, root):
+    """Wallet clusters connected by direct wallet-to-wallet transfers."""
+    return G.wallet_components(_by_hash(spark, root, "from_address", "to_address"))
+
+
+def wallet_rank(spark, root):
+    """PageRank of wallets in the transfer graph, links weighted by count."""
+    return G.wallet_rank(_by_hash(spark, root, "from_address", "to_address"))
+
+
+def failure_risk_model(spark, root):
+    """Failure probability of held-out transactions from their own fields."""
+    txs = _by_hash(spark, root, "hash", "block_number", "from_address", "to_address", "value",
+                   "step_limit", "data_type", "data")
+    return M.failure_risk(txs, _tables(spark, root, "tx_receipts"))
+
+
+def wallet_anomaly_scores(spark, root):
+    """Per wallet behaviour features and a robust anomaly score."""
+    txs = _by_hash(spark, root, "from_address", "to_address", "value", "timestamp", "data_type")
+    return M.wallet_anomaly_scores(txs)
