@@ -20,6 +20,7 @@ from chainsift.operators import events as E
 from chainsift.operators import graph as G
 from chainsift.operators import models as M
 from chainsift.operators import sketches as S
+from chainsift.plans import catalog as CAT
 from chainsift.plans import loads as LD
 from chainsift.plans import reports as R
 from chainsift.plans import views as V
@@ -445,3 +446,34 @@ def wallet_anomaly_scores(spark, root):
     """Per wallet behaviour features and a robust anomaly score."""
     txs = _by_hash(spark, root, "from_address", "to_address", "value", "timestamp", "data_type")
     return M.wallet_anomaly_scores(txs)
+
+
+# ------------------------------------------------------------ SQL catalog
+
+def save_query_result(spark, root, as_of=AS_OF):
+    """Run the per-destination report SQL over the current period and save it."""
+    base = run_dir(spark, "saved")
+    reduced = reduced_transactions(spark, root)
+    wallets, scores = _tables(spark, root, "exchange_wallets", "score_addresses")
+    CAT.register_tables(spark, {"current_period": V.current_period(reduced, as_of),
+                                "exchange_wallets": wallets, "score_addresses": scores})
+    with open(f"{R.REPORT_SQL_DIR}/tx_per_destination.sql", encoding="utf-8") as fh:
+        sql = fh.read()
+    return CAT.save_query_result(spark, sql, f"{base}/tx_per_destination")
+
+
+def create_or_replace_view(spark, root):
+    """Load the transactions, define a daily view over them, then redefine
+    it; the view's final definition is returned."""
+    base = run_dir(spark, "views")
+    table = f"{base}/transactions"
+    LD.reload_full(C.clean_transactions(_tables(spark, root, "chain_txs")), table)
+    CAT.register_tables(spark, {"transactions": LD.read_loaded(spark, table)})
+    CAT.create_or_replace_view(
+        spark, "daily_transactions",
+        "SELECT block_date, count(*) AS tx_count FROM transactions GROUP BY block_date")
+    CAT.create_or_replace_view(
+        spark, "daily_transactions",
+        "SELECT block_date, count(*) AS tx_count, count(DISTINCT from_address) AS senders "
+        "FROM transactions GROUP BY block_date")
+    return spark.table("daily_transactions")

@@ -49,7 +49,7 @@ EXPORT_CSV_READ = {
 def _writer(df: DataFrame, partition_col: str):
     # Ranges over (date, block) keep each task within few dates and each
     # block within one file, while a busy date spreads over several tasks.
-    within = [c for c in ("block_number",) if c in df.columns]
+    within = [c for c in ("block_number", "number") if c in df.columns][:1]
     return (df.repartitionByRange(partition_col, *within).write.mode("overwrite")
             .partitionBy(partition_col))
 
