@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.scalar import is_wallet
+from chainsift.session import bounded_broadcast
 
 
 def approx_active_wallets_daily(txs: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -27,15 +28,24 @@ def approx_active_wallets_daily(txs: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_value_quantiles(txs: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per day, over positive values: exact count and approximate median,
     90th and 99th percentile (Greenwald-Khanna; rank error about n/accuracy).
-    Each percentile is a value that occurs in the day's data."""
-    q = F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy)
-    return (txs.where(F.col("value") > 0).withColumn("day", F.to_date("timestamp"))
-            .groupBy("day")
-            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
-            .select("day", "n",
-                    F.col("q")[0].cast("decimal(38,0)").alias("p50"),
-                    F.col("q")[1].cast("decimal(38,0)").alias("p90"),
-                    F.col("q")[2].cast("decimal(38,0)").alias("p99")))
+
+    The sketch works on doubles, which cannot hold every 38-digit amount, so
+    its results are cut points: each percentile is then the smallest actual
+    value at or above its cut, found by a second map-side-combined
+    aggregation against the one-row-per-day cut table.  Every returned
+    percentile is therefore a value that occurs in the day's data.
+    """
+    base = (txs.where(F.col("value") > 0)
+            .select(F.to_date("timestamp").alias("day"), "value",
+                    F.col("value").cast("double").alias("_v")))
+    cuts = (base.groupBy("day")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.percentile_approx("_v", [0.5, 0.9, 0.99], accuracy).alias("q")))
+    picked = base.join(bounded_broadcast(cuts), "day")
+    return (picked.groupBy("day", "n")
+            .agg(*[F.min(F.when(F.col("_v") >= F.col("q")[i], F.col("value")))
+                   .cast("decimal(38,0)").alias(name)
+                   for i, name in enumerate(["p50", "p90", "p99"])]))
 
 
 def approx_top_destinations(txs: DataFrame, share: float = 0.01,
