@@ -68,11 +68,14 @@ def missing_required_fields(tables: dict) -> DataFrame:
     out = None
     for name in EXPORT_TABLES:
         df = tables[name]
-        missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c))
-                                            for c in REQUIRED[name]]))
-        part = (df.select(F.lit(name).alias("table_name"), "block_date",
-                          missing.alias("missing"))
-                .where(F.size("missing") > 0))
+        cols = REQUIRED[name]
+        any_null = F.col(cols[0]).isNull()
+        for c in cols[1:]:
+            any_null = any_null | F.col(c).isNull()
+        joined = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
+        part = (df.where(any_null)
+                .select(F.lit(name).alias("table_name"), "block_date",
+                        F.split(joined, ",").alias("missing")))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -30,7 +30,18 @@ def _optional_decimal(c: Column):
 
 
 def _reasons(bad: dict, order) -> Column:
-    return F.array_compact(F.array(*[F.when(bad[name], F.lit(name)) for name in order]))
+    """Names of the broken rules, in ``order``.  Built with code-generated
+    string functions (no lambda), since it runs on every rejected row."""
+    joined = F.concat_ws(",", *[F.when(bad[name], F.lit(name)) for name in order])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
+
+
+def _passes(bad: dict) -> Column:
+    """True when no rule is broken."""
+    any_bad = None
+    for flag in bad.values():
+        any_bad = flag if any_bad is None else (any_bad | flag)
+    return ~any_bad
 
 
 def _transaction_rules(bare: str = "hex"):
@@ -69,6 +80,17 @@ def _transaction_rules(bare: str = "hex"):
     return typed, bad
 
 
+def _typed_transaction_columns(typed: dict, blanks_as_null: bool):
+    cols = []
+    for field in TX_TYPED.fields:
+        name, dtype = field.name, field.dataType
+        expr = typed[name] if name in typed else F.col(name)
+        if blanks_as_null and name in TX_TEXT_COLUMNS:
+            expr = blank_to_null(expr)
+        cols.append(expr.cast(dtype).alias(name))
+    return cols
+
+
 def validate_transactions(raw: DataFrame, blanks_as_null: bool = False,
                           bare: str = "hex") -> DataFrame:
     """Typed transaction columns plus ``reasons`` (empty for a clean row).
@@ -77,29 +99,23 @@ def validate_transactions(raw: DataFrame, blanks_as_null: bool = False,
     loader with blank-as-null semantics does; by default '' stays ''.
     """
     typed, bad = _transaction_rules(bare)
-    cols = []
-    for field in TX_TYPED.fields:
-        name, dtype = field.name, field.dataType
-        expr = typed[name] if name in typed else F.col(name)
-        if blanks_as_null and name in TX_TEXT_COLUMNS:
-            expr = blank_to_null(expr)
-        cols.append(expr.cast(dtype).alias(name))
-    return raw.select(*cols, _reasons(bad, TX_RULE_ORDER).alias("reasons"))
+    return raw.select(*_typed_transaction_columns(typed, blanks_as_null),
+                      _reasons(bad, TX_RULE_ORDER).alias("reasons"))
 
 
 def clean_transactions(raw: DataFrame, blanks_as_null: bool = False,
                        bare: str = "hex") -> DataFrame:
     """Rows that pass every rule, with the declared types; repeats stay."""
-    v = validate_transactions(raw, blanks_as_null, bare)
-    return v.where(F.size("reasons") == 0).drop("reasons")
+    typed, bad = _transaction_rules(bare)
+    return raw.where(_passes(bad)).select(*_typed_transaction_columns(typed, blanks_as_null))
 
 
 def rejected_transactions(raw: DataFrame, bare: str = "hex") -> DataFrame:
     """Raw rows the load must reject, unchanged, with their ``reasons``."""
     _, bad = _transaction_rules(bare)
     names = [n for n, _ in TX_RAW_COLUMNS] + ["block_date"]
-    return (raw.select(*names, _reasons(bad, TX_RULE_ORDER).alias("reasons"))
-            .where(F.size("reasons") > 0))
+    return (raw.where(~_passes(bad))
+            .select(*names, _reasons(bad, TX_RULE_ORDER).alias("reasons")))
 
 
 def quarantine_report(raw: DataFrame) -> DataFrame:
@@ -145,11 +161,12 @@ def validate_receipts(raw: DataFrame) -> DataFrame:
 
 def clean_receipts(raw: DataFrame) -> DataFrame:
     """Receipts with exact decimal step amounts and status '1', '0' or NULL."""
-    v = validate_receipts(raw)
-    return v.where(F.size("reasons") == 0).drop("reasons")
+    typed, bad = _receipt_rules()
+    cols = [(typed[n] if n in typed else F.col(n)).alias(n) for n in RECEIPT_OUTPUT]
+    return raw.where(_passes(bad)).select(*cols)
 
 
 def rejected_receipts(raw: DataFrame) -> DataFrame:
     _, bad = _receipt_rules()
-    return (raw.select(*raw.columns, _reasons(bad, RECEIPT_RULE_ORDER).alias("reasons"))
-            .where(F.size("reasons") > 0))
+    return (raw.where(~_passes(bad))
+            .select(*raw.columns, _reasons(bad, RECEIPT_RULE_ORDER).alias("reasons")))

@@ -149,14 +149,22 @@ def _labels(spark, root):
 
 
 def _publish(spark, report: DataFrame, name: str, as_of, order) -> DataFrame:
-    """Store a report once, publish it as CSV in its order, return it."""
+    """Store a report once, publish it as CSV in its order, return it.
+
+    A report has at most one row per destination and is published as one
+    file, so its order is a sort inside one partition rather than a global
+    range sort (which would sample the data first).
+    """
     base = run_dir(spark, "reports")
     stored = materialize(spark, report, f"{base}/tables/{name}")
-    ordered = stored.orderBy(*order) if order else stored
+    ordered = stored.coalesce(1).sortWithinPartitions(*order) if order else stored
     R.publish_report_csv(ordered, f"{base}/csv", as_of, name)
     return ordered
 
 
+_SLIM = ("from_address", "to_address", "timestamp")
+
+
 def _dest_order():
     return [F.desc("total_active_wallets"), F.asc_nulls_last("to_address"),
             F.asc_nulls_last("name")]
@@ -167,18 +175,18 @@ def _change_order():
 
 
 def tx_per_wallet(spark, root, as_of=AS_OF):
-    cur = current_period(spark, root, as_of)
+    cur = V.current_period(_by_hash(spark, root, *_SLIM), as_of)
     return _publish(spark, R.tx_per_wallet(cur), "tx_per_wallet", as_of, [])
 
 
 def tx_per_destination(spark, root, as_of=AS_OF):
-    cur = current_period(spark, root, as_of)
+    cur = V.current_period(_by_hash(spark, root, *_SLIM), as_of)
     report = R.tx_per_destination(cur, _labels(spark, root))
     return _publish(spark, report, "tx_per_destination", as_of, _dest_order())
 
 
 def wallet_activity_change(spark, root, as_of=AS_OF):
-    reduced = reduced_transactions(spark, root)
+    reduced = _by_hash(spark, root, *_SLIM)
     report = R.wallet_activity_change(V.previous_period(reduced, as_of),
                                       V.current_period(reduced, as_of), _labels(spark, root))
     return _publish(spark, report, "wallet_activity_change", as_of, _change_order())
@@ -186,7 +194,7 @@ def wallet_activity_change(spark, root, as_of=AS_OF):
 
 def publish_report_csv(spark, root, as_of=AS_OF):
     """The per-destination report published as CSV and read back as lines."""
-    cur = current_period(spark, root, as_of)
+    cur = V.current_period(_by_hash(spark, root, *_SLIM), as_of)
     report = R.tx_per_destination(cur, _labels(spark, root))
     path = R.publish_report_csv(report, run_dir(spark, "reports"), as_of, "tx_per_destination")
     return R.read_report_lines(spark, path)
