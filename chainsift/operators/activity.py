@@ -90,12 +90,22 @@ def rolling_active_wallets(txs: DataFrame, start, end, window_days: int = 30) ->
                     F.col("tx_count").cast("bigint").alias("tx_count")))
 
 
-def top_destinations_per_day(txs: DataFrame, k: int = 5) -> DataFrame:
-    """The k busiest non-NULL destinations of each day; ties by address."""
+def top_destinations_per_day(txs: DataFrame, k: int = 5, buckets: int = 64) -> DataFrame:
+    """The k busiest non-NULL destinations of each day; ties by address.
+
+    Two-level top-k: destinations are first ranked within (day, hash bucket
+    of the address), keeping k per bucket, then the at most k * buckets
+    candidates of a day are ranked together.  A day holding a third of all
+    rows therefore never puts all its destinations in one task.
+    """
     counts = (_day(txs).where(F.col("to_address").isNotNull())
-              .groupBy("day", "to_address").agg(F.count(F.lit(1)).alias("tx_count")))
-    w = Window.partitionBy("day").orderBy(F.desc("tx_count"), F.asc("to_address"))
-    return (counts.withColumn("rank", F.row_number().over(w))
+              .groupBy("day", "to_address").agg(F.count(F.lit(1)).alias("tx_count"))
+              .withColumn("_b", F.pmod(F.xxhash64("to_address"), F.lit(buckets))))
+    order = [F.desc("tx_count"), F.asc("to_address")]
+    local = (counts.withColumn("_r", F.row_number().over(
+        Window.partitionBy("day", "_b").orderBy(*order))).where(F.col("_r") <= k))
+    w = Window.partitionBy("day").orderBy(*order)
+    return (local.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k)
             .select("day", F.col("rank").cast("int"), "to_address", "tx_count"))
 
@@ -244,3 +254,24 @@ def late_transactions(txs: DataFrame, block_seconds: DataFrame,
                  F.sum(F.when(F.to_date("timestamp") != F.col("block_date"), 1).otherwise(0))
                  .cast("bigint").alias("cross_day"),
                  F.max("delay").alias("max_delay_seconds")))
+
+
+def contract_deployments_daily(txs: DataFrame, clean_receipts: DataFrame) -> DataFrame:
+    """Per export date: contracts created and the wallets that deployed them.
+
+    A contract is created by a receipt with a score_address; its deployer is
+    the sender of the transaction with that hash in the same block (one row
+    per hash, as loaded).  Exact repeated receipts count once.
+    """
+    created = (clean_receipts.where(F.col("score_address").isNotNull()
+                                    & (F.col("score_address") != ""))
+               .select(F.col("transaction_hash").alias("hash"), "block_number",
+                       "block_date", "score_address", "status").distinct())
+    joined = created.join(txs.select("hash", "block_number", "from_address"),
+                          ["hash", "block_number"], "left")
+    return (joined.groupBy("block_date")
+            .agg(F.count_distinct("score_address").alias("contracts_created"),
+                 F.count_distinct(F.when(is_wallet("from_address"), F.col("from_address")))
+                 .alias("deployers"),
+                 F.count_distinct(F.when(F.col("status") == "0", F.col("score_address")))
+                 .alias("failed_deploys")))

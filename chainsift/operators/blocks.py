@@ -57,3 +57,26 @@ def validator_block_counts(blocks: DataFrame) -> DataFrame:
                  F.min("number").alias("first_block"),
                  F.max("number").alias("last_block"),
                  F.count_distinct(F.when(no_leader, F.col("number"))).alias("no_next_leader")))
+
+
+def block_fullness_daily(txs: DataFrame, clean_receipts: DataFrame) -> DataFrame:
+    """Per export date: blocks with transactions, transactions per block
+    (mean and maximum) and steps used per block (mean and maximum).
+
+    Transactions are one per hash as loaded; steps come from clean receipts,
+    exact repeats counted once, matched to their block by block_number.
+    """
+    per_block_tx = (txs.groupBy("block_date", "block_number")
+                    .agg(F.count(F.lit(1)).alias("txs")))
+    steps = (clean_receipts.select("transaction_hash", "transaction_index", "block_number",
+                                   "step_used").distinct()
+             .groupBy("block_number").agg(F.sum("step_used").alias("steps")))
+    per_block = per_block_tx.join(steps, "block_number", "left")
+    zero = F.lit(0).cast("decimal(38,0)")
+    return (per_block.groupBy("block_date")
+            .agg(F.count(F.lit(1)).alias("blocks"),
+                 F.avg("txs").alias("avg_tx_per_block"),
+                 F.max("txs").alias("max_tx_per_block"),
+                 F.avg(F.coalesce("steps", zero).cast("double")).alias("avg_steps_per_block"),
+                 F.max(F.coalesce("steps", zero)).cast("decimal(38,0)")
+                 .alias("max_steps_per_block")))

@@ -485,3 +485,18 @@ def create_or_replace_view(spark, root):
         "SELECT block_date, count(*) AS tx_count, count(DISTINCT from_address) AS senders "
         "FROM transactions GROUP BY block_date")
     return spark.table("daily_transactions")
+
+
+# ------------------------------------------------------ further analytics
+
+def contract_deployments_daily(spark, root):
+    """Contracts created per export date, with deployers and failed deploys."""
+    txs = _by_hash(spark, root, "hash", "block_number", "from_address")
+    return A.contract_deployments_daily(txs, C.clean_receipts(_tables(spark, root,
+                                                                      "tx_receipts")))
+
+
+def block_fullness_daily(spark, root):
+    """Transactions and steps per block, per export date."""
+    txs = _by_hash(spark, root, "hash", "block_number", "block_date")
+    return B.block_fullness_daily(txs, C.clean_receipts(_tables(spark, root, "tx_receipts")))
