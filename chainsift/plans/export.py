@@ -30,9 +30,10 @@ def export_blocks_and_transactions(spark: SparkSession, ranges: DataFrame, fetch
     and write blocks and transactions under their day.  Returns the paths."""
     numbers = XT.block_numbers(ranges)
     responses = f"{work}/block_responses"
-    XT.extract_blocks(numbers, fetch, providers, workers, batch_size) \
-        .write.mode("overwrite").parquet(responses)
-    stored = spark.read.schema(XT.BLOCK_RESPONSE).parquet(responses).join(numbers, "number")
+    fetched = XT.extract_blocks(numbers, fetch, providers, workers, batch_size,
+                                carry=["block_date"])
+    fetched.write.mode("overwrite").parquet(responses)
+    stored = spark.read.schema(fetched.schema).parquet(responses)
     blocks, txs = XT.split_blocks(stored, F.col("block_date"))
     return {
         "blocks": X.write_export_csv(blocks, export_root, "blocks",
@@ -48,10 +49,11 @@ def export_receipts_and_logs(spark: SparkSession, hashes: DataFrame, fetch, prov
     """Fetch the receipt and logs of every (hash, block_date) in ``hashes``
     and write receipts (CSV) and logs (JSON lines) under that date."""
     responses = f"{work}/receipt_responses"
-    XT.extract_receipts(hashes, fetch, providers, workers, batch_size) \
-        .write.mode("overwrite").parquet(responses)
-    stored = spark.read.schema(XT.RECEIPT_RESPONSE).parquet(responses)
-    receipts, logs = XT.split_receipts(stored, hashes)
+    fetched = XT.extract_receipts(hashes, fetch, providers, workers, batch_size,
+                                  carry=["block_date"])
+    fetched.write.mode("overwrite").parquet(responses)
+    stored = spark.read.schema(fetched.schema).parquet(responses)
+    receipts, logs = XT.split_receipts(stored)
     return {
         "receipts": X.write_export_csv(receipts, export_root, "receipts", RECEIPT_COLUMNS_9),
         "logs": X.write_export_json(logs, export_root, "logs", [n for n, _ in LOG_COLUMNS]),

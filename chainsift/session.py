@@ -50,10 +50,11 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven small.
 
-    The count runs once on the (small) dimension; above the bound the
-    DataFrame is returned unchanged and Spark picks a shuffle join.
+    The count stops after ``max_rows + 1`` rows, so proving the bound never
+    scans a large input in full; above the bound the DataFrame is returned
+    unchanged and Spark picks a shuffle join.
     """
-    n = df.count()
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

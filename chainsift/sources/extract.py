@@ -62,41 +62,69 @@ def with_failover(providers: Sequence[str], call: Callable[[str], object]):
     raise last
 
 
-def _fetcher(fetch, providers, key_col: str, schema: T.StructType, batch_size: int):
+def _fetcher(fetch, providers, key_col: str, record_key: str, schema: T.StructType,
+             batch_size: int, carry=()):
+    """The per-partition fetch loop.  ``carry`` names key-table columns
+    copied onto each record whose ``record_key`` equals the key, so the
+    responses never need a join back to the keys."""
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
         for batch in batches:
             keys = batch.column(key_col).to_pylist()
+            extra = {c: batch.column(c).to_pylist() for c in carry}
             for i in range(0, len(keys), batch_size):
                 chunk = keys[i:i + batch_size]
-                records = with_failover(providers, lambda uri: fetch(uri, chunk))
+                records = [dict(r) for r in with_failover(providers,
+                                                          lambda uri: fetch(uri, chunk))]
+                if carry:
+                    by_key = {k: {c: extra[c][i + j] for c in carry}
+                              for j, k in enumerate(chunk)}
+                    for r in records:
+                        r.update(by_key.get(r.get(record_key), {}))
                 if records:
-                    yield pa.RecordBatch.from_pylist(list(records), schema=arrow_schema)
+                    yield pa.RecordBatch.from_pylist(records, schema=arrow_schema)
 
     return run
 
 
+def _with_fields(schema: T.StructType, keys: DataFrame, carry) -> T.StructType:
+    return T.StructType(list(schema.fields) + [keys.schema[c] for c in carry])
+
+
 def block_numbers(ranges: DataFrame, day_col: str = "block_day") -> DataFrame:
     """(number, block_date) for every height of each day's [start, end]."""
     return ranges.select(F.col(day_col).alias("block_date"),
                          F.explode(F.sequence("start_block", "end_block")).alias("number"))
 
 
+def _keys(df: DataFrame, key: str, carry, workers: int) -> DataFrame:
+    """One row per key (the smallest carried values win), spread over
+    ``workers`` partitions."""
+    if not carry:
+        return df.select(key).distinct().repartition(workers)
+    return (df.groupBy(key).agg(F.min(F.struct(*carry)).alias("_c"))
+            .select(key, *[F.col(f"_c.{c}").alias(c) for c in carry]).repartition(workers))
+
+
 def extract_blocks(numbers: DataFrame, fetch, providers: Sequence[str],
-                   workers: int = 10, batch_size: int = 10) -> DataFrame:
-    """Blocks with their transactions for every ``number`` of ``numbers``."""
-    numbers = numbers.select("number").distinct().repartition(workers)
-    return numbers.mapInArrow(_fetcher(fetch, list(providers), "number", BLOCK_RESPONSE,
-                                       batch_size), BLOCK_RESPONSE)
+                   workers: int = 10, batch_size: int = 10, carry=()) -> DataFrame:
+    """Blocks with their transactions for every ``number`` of ``numbers``;
+    columns named in ``carry`` (e.g. block_date) are copied onto each block."""
+    keys = _keys(numbers, "number", list(carry), workers)
+    schema = _with_fields(BLOCK_RESPONSE, keys, carry)
+    return keys.mapInArrow(_fetcher(fetch, list(providers), "number", "number", schema,
+                                    batch_size, list(carry)), schema)
 
 
 def extract_receipts(hashes: DataFrame, fetch, providers: Sequence[str], workers: int = 10,
-                     batch_size: int = 10) -> DataFrame:
-    """Receipts with their logs for every transaction hash in ``hashes``."""
-    keys = hashes.select("hash").distinct().repartition(workers)
-    return keys.mapInArrow(_fetcher(fetch, list(providers), "hash", RECEIPT_RESPONSE,
-                                    batch_size), RECEIPT_RESPONSE)
+                     batch_size: int = 10, carry=()) -> DataFrame:
+    """Receipts with their logs for every transaction hash in ``hashes``;
+    columns named in ``carry`` are copied onto each receipt."""
+    keys = _keys(hashes, "hash", list(carry), workers)
+    schema = _with_fields(RECEIPT_RESPONSE, keys, carry)
+    return keys.mapInArrow(_fetcher(fetch, list(providers), "hash", "transaction_hash",
+                                    schema, batch_size, list(carry)), schema)
 
 
 def split_blocks(nested: DataFrame, block_date) -> tuple[DataFrame, DataFrame]:
@@ -115,13 +143,11 @@ def split_blocks(nested: DataFrame, block_date) -> tuple[DataFrame, DataFrame]:
     return blocks, txs
 
 
-def split_receipts(nested: DataFrame, dates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(receipts, logs), each with the export date of its transaction from
-    ``dates`` (hash, block_date).  A missing log index is the position."""
-    d = dates.select(F.col("hash").alias("transaction_hash"), "block_date").distinct()
-    withd = nested.join(d, "transaction_hash", "left")
-    receipts = withd.select(*RECEIPT_COLUMNS_9, "block_date")
-    logs = (withd.select("transaction_hash", "transaction_index", "block_hash", "block_number",
+def split_receipts(nested: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(receipts, logs) from responses carrying ``block_date``.  A missing
+    log index is the position in the receipt."""
+    receipts = nested.select(*RECEIPT_COLUMNS_9, "block_date")
+    logs = (nested.select("transaction_hash", "transaction_index", "block_hash", "block_number",
                          "block_date", F.posexplode("logs").alias("pos", "lg"))
             .select(F.coalesce(F.col("lg.log_index"), F.col("pos").cast("bigint"))
                     .alias("log_index"),
