@@ -170,3 +170,23 @@ def run_report_folder(spark: SparkSession, sql_dir: str, tables: dict, report_ro
         lines = read_report_lines(spark, path).select(F.lit(name).alias("report"), "*")
         out = lines if out is None else out.unionByName(lines)
     return out
+
+
+LABEL_COLUMNS = {"exchange_wallets": ["address", "exchange"],
+                 "score_addresses": ["address", "name"]}
+
+
+def load_label_table(spark: SparkSession, source, table: str, destination: str) -> DataFrame:
+    """Fill a label table from a headed CSV file (path) or from rows, and
+    store it as Parquet at ``destination``.  Values are kept as given: no
+    trimming, no case change, no de-duplication (labels have no key)."""
+    cols = LABEL_COLUMNS[table]
+    schema = ", ".join(f"{c} string" for c in cols)
+    if isinstance(source, str):
+        df = (spark.read.schema(schema).option("header", "true").option("enforceSchema", "false")
+              .option("ignoreLeadingWhiteSpace", "false")
+              .option("ignoreTrailingWhiteSpace", "false").csv(source))
+    else:
+        df = spark.createDataFrame(list(source), schema)
+    df.write.mode("overwrite").parquet(destination)
+    return spark.read.schema(schema).parquet(destination)
