@@ -206,8 +206,9 @@ def failure_rate_by_contract(txs: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def step_fees_daily(clean_receipts: DataFrame) -> DataFrame:
-    """Per export date: receipts, priced receipts, steps used, fees, failures."""
-    r = clean_receipts.distinct()
+    """Per export date: receipts, priced receipts, steps used, fees, failures.
+    Callers drop exact repeats of exported rows before cleaning."""
+    r = clean_receipts
     zero = F.lit(0).cast("decimal(38,0)")
     return (r.groupBy("block_date")
             .agg(F.count(F.lit(1)).alias("receipts"),

@@ -357,7 +357,8 @@ def failure_rate_by_contract(spark, root):
 
 
 def step_fees_daily(spark, root):
-    return A.step_fees_daily(C.clean_receipts(_tables(spark, root, "tx_receipts")))
+    """Daily fees over clean receipts; exact repeats of an exported row count once."""
+    return A.step_fees_daily(C.clean_receipts(_tables(spark, root, "tx_receipts").distinct()))
 
 
 def method_calls_by_contract(spark, root):
