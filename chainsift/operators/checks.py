@@ -80,11 +80,14 @@ def missing_required_fields(tables: dict) -> DataFrame:
     return out
 
 
-def missing_export_dates(tables: dict, start, end) -> DataFrame:
+def missing_export_dates(tables: dict, start, end, export_log: DataFrame | None = None
+                         ) -> DataFrame:
     """(table_name, block_date) pairs in [start, end] with no exported row.
 
     The calendar is generated (one row per table and day); the dates present
     come from a per-table distinct on block_date, which combines map-side.
+    With ``export_log`` (table_name, block_date, ...), a day the exporter
+    logged as done counts as present even when it had no rows.
     """
     spark = next(iter(tables.values())).sparkSession
     lo, hi = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
@@ -96,6 +99,8 @@ def missing_export_dates(tables: dict, start, end) -> DataFrame:
         part = (tables[name].where(F.col("block_date").between(lo, hi))
                 .select(F.lit(name).alias("table_name"), "block_date").distinct())
         present = part if present is None else present.unionByName(part)
+    if export_log is not None:
+        present = present.unionByName(export_log.select("table_name", "block_date"))
     return calendar.join(present, ["table_name", "block_date"], "left_anti")
 
 

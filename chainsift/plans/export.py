@@ -35,12 +35,18 @@ def export_blocks_and_transactions(spark: SparkSession, ranges: DataFrame, fetch
     fetched.write.mode("overwrite").parquet(responses)
     stored = spark.read.schema(fetched.schema).parquet(responses)
     blocks, txs = XT.split_blocks(stored, F.col("block_date"))
-    return {
+    paths = {
         "blocks": X.write_export_csv(blocks, export_root, "blocks",
                                      [n for n, _ in BLOCK_COLUMNS]),
         "transactions": X.write_export_csv(txs, export_root, "transactions",
                                            [n for n, _ in TX_RAW_COLUMNS]),
     }
+    days = ranges.select(F.col("block_day").alias("block_date"))
+    X.log_exported(spark, export_root, "blocks", days,
+                   read_exported_blocks(spark, paths["blocks"]))
+    X.log_exported(spark, export_root, "transactions", days,
+                   read_exported_transactions(spark, paths["transactions"]))
+    return paths
 
 
 def export_receipts_and_logs(spark: SparkSession, hashes: DataFrame, fetch, providers,
@@ -54,10 +60,17 @@ def export_receipts_and_logs(spark: SparkSession, hashes: DataFrame, fetch, prov
     fetched.write.mode("overwrite").parquet(responses)
     stored = spark.read.schema(fetched.schema).parquet(responses)
     receipts, logs = XT.split_receipts(stored)
-    return {
+    paths = {
         "receipts": X.write_export_csv(receipts, export_root, "receipts", RECEIPT_COLUMNS_9),
         "logs": X.write_export_json(logs, export_root, "logs", [n for n, _ in LOG_COLUMNS]),
     }
+    days = hashes.select("block_date")
+    X.log_exported(spark, export_root, "receipts", days,
+                   spark.read.parquet(responses).select("block_date"))
+    X.log_exported(spark, export_root, "logs", days,
+                   X.read_export_json(spark, paths["logs"], X.LOG_EXPORT_LAYOUT)
+                   .select(F.col("block_date").cast("date")))
+    return paths
 
 
 def read_exported_blocks(spark: SparkSession, path: str) -> DataFrame:

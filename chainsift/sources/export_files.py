@@ -200,3 +200,24 @@ def read_receipts_any_layout(spark: SparkSession, path: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ------------------------------------------------------------ export log
+
+def log_exported(spark: SparkSession, root: str, table: str, days: DataFrame,
+                 written: DataFrame, partition_col: str = "block_date") -> None:
+    """Record that ``table`` was exported for every day of ``days``, with
+    its row count (0 for a day without rows).  Spark writes no folder for a
+    day without rows, so this log is what tells an empty day from a missing
+    export.  Appended under ``<root>/_export_log``; repeats are harmless."""
+    counts = written.groupBy(partition_col).agg(F.count(F.lit(1)).alias("row_count"))
+    (days.select(F.col(partition_col).cast("date").alias("block_date")).distinct()
+     .join(counts.withColumnRenamed(partition_col, "block_date"), "block_date", "left")
+     .select(F.lit(table).alias("table_name"), "block_date",
+             F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"))
+     .write.mode("append").parquet(f"{root.rstrip('/')}/_export_log"))
+
+
+def read_export_log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema("table_name string, block_date date, row_count bigint").parquet(
+        f"{root.rstrip('/')}/_export_log")

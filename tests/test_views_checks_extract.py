@@ -104,3 +104,24 @@ def test_split_blocks_keeps_given_index(spark):
     nested = spark.createDataFrame([row], XT.BLOCK_RESPONSE)
     _, txs = XT.split_blocks(nested, F.lit(dt.date(2024, 1, 1)))
     assert [r.transaction_index for r in txs.collect()] == [3]
+
+
+def test_export_log_tells_empty_days_from_missing(spark, tmp_path):
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    schema = "data string, block_number bigint, block_date date"
+    from chainsift.sources import export_files as X
+
+    rows = spark.createDataFrame([("a", 1, d1)], schema)
+    X.write_export_csv(rows, str(tmp_path), "logs", ["data", "block_number"])
+    days = spark.createDataFrame([(d1,), (d2,)], "block_date date")
+    X.log_exported(spark, str(tmp_path), "event_logs", days, rows)
+    log = X.read_export_log(spark, str(tmp_path))
+    assert sorted((str(r.block_date), r.row_count) for r in log.collect()) == [
+        ("2024-01-01", 1), ("2024-01-02", 0)]
+    empty = {t: spark.createDataFrame([], "block_date date")
+             for t in ("chain_blocks", "chain_txs", "tx_receipts")}
+    tables = dict(empty, event_logs=rows.select("block_date"))
+    without = K.missing_export_dates(tables, d1, d2).where("table_name = 'event_logs'")
+    with_log = K.missing_export_dates(tables, d1, d2, log).where("table_name = 'event_logs'")
+    assert [str(r.block_date) for r in without.collect()] == ["2024-01-02"]
+    assert with_log.count() == 0
