@@ -474,7 +474,7 @@ FROM per_block p LEFT JOIN steps s ON s.block_number = p.block_number
 GROUP BY p.block_date
 """
 
-ORACLE_SQL = {
+DUCKDB_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
     "current_period": CURRENT_PERIOD,
