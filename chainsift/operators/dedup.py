@@ -10,6 +10,14 @@ The choice is an aggregation - ``min`` of a struct ordered by those keys -
 rather than a ``row_number`` window: the aggregate combines map-side, so a
 hash repeated in millions of rows never lands whole in one task, and only
 the requested columns travel through the shuffle.
+
+Almost every hash occurs once, so the wide rows need not travel at all:
+rows are first counted per hash on the hash column alone (a narrow,
+map-side-combined aggregate).  When the set of repeated hashes is proven
+small it is broadcast; rows of other hashes pass through untouched and only
+the repeated ones are aggregated.  Above the bound every row goes through
+the aggregate.  Inputs that Spark estimates below ``SPLIT_MIN_BYTES`` skip
+the split: for them one aggregate costs less than the extra count job.
 """
 
 from __future__ import annotations
@@ -18,19 +26,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.schemas import TX_TYPED
+from chainsift.session import BROADCAST_ROW_LIMIT
 
 _ORDER = ["block_number", "transaction_index", "timestamp", "from_address", "to_address"]
 
+# Estimated input size above which unrepeated hashes bypass the aggregate.
+SPLIT_MIN_BYTES = 256 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df``'s optimized plan (no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size if isinstance(size, int) else int(size.toString())
+
 
-def latest_per_hash(clean: DataFrame, columns=None) -> DataFrame:
+def latest_per_hash(clean: DataFrame, columns=None,
+                    max_repeated: int = BROADCAST_ROW_LIMIT,
+                    split_min_bytes: int = SPLIT_MIN_BYTES) -> DataFrame:
     """One row per ``hash`` from typed transactions, with ``columns`` kept.
 
     ``columns`` defaults to every typed column.  Columns beyond the ordering
     keys break remaining ties in the table's column order, so the same row
     wins whichever columns are requested whenever the keys decide.
     """
+    wanted = list([f.name for f in TX_TYPED.fields] if columns is None else columns)
+    names = ["hash"] + [c for c in wanted if c != "hash"]
+    if estimated_bytes(clean) < split_min_bytes:
+        return _pick(clean, wanted)
+    repeated = (clean.groupBy("hash").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("hash"))
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return _pick(clean, wanted)
+    rep = F.broadcast(repeated)
+    single = clean.join(rep, "hash", "left_anti").select(*names)
+    multi = _pick(clean.join(rep, "hash", "left_semi"), wanted)
+    return single.unionByName(multi)
+
+
+def _pick(clean: DataFrame, wanted) -> DataFrame:
+    """``min(struct)`` over the ordering keys, per hash."""
     all_cols = [f.name for f in TX_TYPED.fields]
-    wanted = list(all_cols if columns is None else columns)
     extra = [c for c in all_cols if c in wanted and c not in _ORDER and c != "hash"]
     key = F.struct(
         (-F.col("block_number")).alias("nb"),

@@ -131,3 +131,16 @@ def test_clustered_files_keep_blocks_whole_and_sorted(spark, data_dir, tmp_path)
             assert keys == sorted(keys)
             for b in {k[0] for k in keys}:
                 assert owner.setdefault((dirpath, b), f) == f
+
+
+def test_dedup_strategies_agree(spark, data_dir):
+    from chainsift.operators.dedup import latest_per_hash
+
+    clean = clean_transactions(read_table(spark, os.path.join(data_dir, "odd"), "chain_txs"))
+    direct = latest_per_hash(clean, None, split_min_bytes=1 << 62)
+    split = latest_per_hash(clean, None, split_min_bytes=0)
+    capped = latest_per_hash(clean, None, max_repeated=0, split_min_bytes=0)
+    want = normalise(direct.collect())
+    assert normalise(split.collect()) == want
+    assert normalise(capped.collect()) == want
+    assert direct.count() == clean.select("hash").distinct().count()
