@@ -88,3 +88,27 @@ def _pick(clean: DataFrame, wanted) -> DataFrame:
         out[c] = F.col(f"w.x{i}")
     names = ["hash"] + [c for c in wanted if c != "hash"]
     return best.select(*[out[c].alias(c) for c in names])
+
+
+def distinct_rows(df: DataFrame, max_repeated: int = BROADCAST_ROW_LIMIT,
+                  split_min_bytes: int = SPLIT_MIN_BYTES) -> DataFrame:
+    """``df.distinct()``, without shuffling rows that cannot be repeats.
+
+    Exact repeats share a 64-bit hash of the whole row, so a row whose hash
+    occurs once is unique.  Hashes are counted on that one column; when the
+    shared hashes are proven few they are broadcast, unique rows pass
+    through, and only rows with a shared hash (repeats, or rare collisions)
+    go through an exact ``distinct``.  Small inputs use ``distinct`` directly.
+    """
+    if estimated_bytes(df) < split_min_bytes:
+        return df.distinct()
+    cols = df.columns
+    tagged = df.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in cols]))
+    shared = (tagged.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).select("_row_hash"))
+    if shared.limit(max_repeated + 1).count() > max_repeated:
+        return df.distinct()
+    rep = F.broadcast(shared)
+    unique = tagged.join(rep, "_row_hash", "left_anti").select(*cols)
+    repeats = tagged.join(rep, "_row_hash", "left_semi").select(*cols).distinct()
+    return unique.unionByName(repeats)

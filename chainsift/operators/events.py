@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.scalar import hex_to_decimal
+from chainsift.operators.dedup import distinct_rows
 
 # Signature of a token transfer event.
 TRANSFER_EVENT = "Transfer(Address,Address,int,bytes)"
@@ -29,7 +30,7 @@ def parse_log_events(logs: DataFrame) -> DataFrame:
 
 
 def _distinct_logs(logs: DataFrame) -> DataFrame:
-    return logs.distinct()
+    return distinct_rows(logs)
 
 
 def event_counts_by_contract(logs: DataFrame) -> DataFrame:

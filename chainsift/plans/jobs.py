@@ -20,6 +20,7 @@ from chainsift.operators import events as E
 from chainsift.operators import graph as G
 from chainsift.operators import models as M
 from chainsift.operators import sketches as S
+from chainsift.operators.dedup import distinct_rows
 from chainsift.plans import catalog as CAT
 from chainsift.plans import loads as LD
 from chainsift.plans import reports as R
@@ -358,7 +359,7 @@ def failure_rate_by_contract(spark, root):
 
 def step_fees_daily(spark, root):
     """Daily fees over clean receipts; exact repeats of an exported row count once."""
-    return A.step_fees_daily(C.clean_receipts(_tables(spark, root, "tx_receipts").distinct()))
+    return A.step_fees_daily(C.clean_receipts(distinct_rows(_tables(spark, root, "tx_receipts"))))
 
 
 def method_calls_by_contract(spark, root):

@@ -144,3 +144,13 @@ def test_dedup_strategies_agree(spark, data_dir):
     assert normalise(split.collect()) == want
     assert normalise(capped.collect()) == want
     assert direct.count() == clean.select("hash").distinct().count()
+
+
+def test_distinct_rows_strategies_agree(spark, data_dir):
+    from chainsift.operators.dedup import distinct_rows
+
+    for name in ("event_logs", "tx_receipts", "chain_txs"):
+        df = read_table(spark, os.path.join(data_dir, "odd"), name)
+        want = normalise(df.distinct().collect())
+        assert normalise(distinct_rows(df, split_min_bytes=0).collect()) == want
+        assert normalise(distinct_rows(df, max_repeated=0, split_min_bytes=0).collect()) == want
