@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from chainsift.functions.scalar import is_wallet
 from chainsift.operators.activity import FAILURE, SUCCESS
+from chainsift.session import ensure_checkpoint_dir
 
 # Prior weight, in transactions, of the overall failure rate in each
 # smoothed group rate.
@@ -98,8 +99,12 @@ def failure_risk(txs: DataFrame, receipts: DataFrame,
     cols = list(features)
     assembled = VectorAssembler(inputCols=cols, outputCol="features",
                                 handleInvalid="keep").transform(data.fillna(0.0, cols))
+    # The optimizer passes over its input many times: train on a checkpoint
+    # (shared folder) so each pass reads features instead of recomputing them.
+    ensure_checkpoint_dir(txs.sparkSession)
+    training = assembled.where(~F.col("holdout")).select("label", "features").checkpoint()
     model = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
-                               regParam=0.01).fit(assembled.where(~F.col("holdout")))
+                               regParam=0.01).fit(training)
     scored = model.transform(assembled.where(F.col("holdout")))
     return scored.select("hash", F.col("label").cast("int").alias("label"),
                          vector_to_array("probability")[1].alias("p_fail"))
