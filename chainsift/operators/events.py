@@ -62,3 +62,38 @@ def token_transfer_volume(logs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("transfers"),
                  F.sum("amount").cast("decimal(38,0)").alias("amount_total"),
                  F.count_distinct("sender").alias("senders")))
+
+
+def token_balance_changes(logs: DataFrame) -> DataFrame:
+    """Net token movement per (token contract, holder) from Transfer events.
+
+    A Transfer names the sender and receiver as its 2nd and 3rd indexed
+    values and the amount as its first data value (hex with 0x).  Each event
+    is exploded into its two ends and aggregated per (token, holder), so a
+    busy token spreads over many tasks.  Exact repeated logs count once;
+    events without a readable amount are left out; a transfer to oneself
+    counts both ways.
+    """
+    d = _distinct_logs(logs)
+    idx = F.from_json("indexed", "array<string>")
+    data = F.from_json("data", "array<string>")
+    transfers = (d.select(F.col("address").alias("token"), idx.alias("idx"), data.alias("dv"))
+                 .where(F.element_at("idx", 1) == TRANSFER_EVENT)
+                 .select("token",
+                         F.try_element_at("idx", F.lit(2)).alias("sender"),
+                         F.try_element_at("idx", F.lit(3)).alias("receiver"),
+                         hex_to_decimal(F.try_element_at("dv", F.lit(1))).alias("amount"))
+                 .where(F.col("amount").isNotNull()))
+    ends = transfers.select("token", "amount", F.explode(F.array(
+        F.struct(F.col("receiver").alias("holder"), F.lit(True).alias("inbound")),
+        F.struct(F.col("sender").alias("holder"), F.lit(False).alias("inbound")))).alias("e")
+    ).select("token", "amount", "e.holder", "e.inbound").where(F.col("holder").isNotNull())
+    zero = F.lit(0).cast("decimal(38,0)")
+    per = ends.groupBy("token", "holder").agg(
+        F.sum(F.when(F.col("inbound"), 1).otherwise(0)).cast("bigint").alias("transfers_in"),
+        F.coalesce(F.sum(F.when(F.col("inbound"), F.col("amount"))), zero)
+        .cast("decimal(38,0)").alias("received"),
+        F.sum(F.when(~F.col("inbound"), 1).otherwise(0)).cast("bigint").alias("transfers_out"),
+        F.coalesce(F.sum(F.when(~F.col("inbound"), F.col("amount"))), zero)
+        .cast("decimal(38,0)").alias("sent"))
+    return per.withColumn("net", (F.col("received") - F.col("sent")).cast("decimal(38,0)"))

@@ -502,3 +502,8 @@ def block_fullness_daily(spark, root):
     """Transactions and steps per block, per export date."""
     txs = _by_hash(spark, root, "hash", "block_number", "block_date")
     return B.block_fullness_daily(txs, C.clean_receipts(_tables(spark, root, "tx_receipts")))
+
+
+def token_balance_changes(spark, root):
+    """Tokens received, sent and net per (token contract, holder)."""
+    return E.token_balance_changes(_tables(spark, root, "event_logs"))

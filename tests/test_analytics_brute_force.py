@@ -184,3 +184,33 @@ def test_approx_top_destinations_within_bounds(spark, root):
             assert addr not in got
     for addr, a in got.items():
         assert abs(a - counts[addr]) <= 0.001 * n
+
+
+def test_token_balance_changes(spark, root):
+    seen = set()
+    acc = defaultdict(lambda: [0, Decimal(0), 0, Decimal(0)])
+    for r in _rows(spark, root, "event_logs"):
+        if tuple(r) in seen:
+            continue
+        seen.add(tuple(r))
+        idx, dat = _json_array(r.indexed), _json_array(r.data)
+        if not idx or idx[0] != "Transfer(Address,Address,int,bytes)":
+            continue
+        first = dat[0] if dat else None
+        if first is None or not re.fullmatch(r"0[xX][0-9a-fA-F]+", first):
+            continue
+        amount = Decimal(int(first[2:], 16))
+        sender = idx[1] if len(idx) > 1 else None
+        receiver = idx[2] if len(idx) > 2 else None
+        if receiver is not None:
+            a = acc[(r.address, receiver)]
+            a[0] += 1
+            a[1] += amount
+        if sender is not None:
+            a = acc[(r.address, sender)]
+            a[2] += 1
+            a[3] += amount
+    want = {k: (v[0], v[1], v[2], v[3], v[1] - v[3]) for k, v in acc.items()}
+    got = {(r.token, r.holder): (r.transfers_in, r.received, r.transfers_out, r.sent, r.net)
+           for r in jobs.token_balance_changes(spark, root).collect()}
+    assert got == want
