@@ -23,7 +23,7 @@ def parse_log_events(logs: DataFrame) -> DataFrame:
     data = F.from_json("data", "array<string>")
     return logs.select(
         "log_index", "transaction_hash", "block_number", "address",
-        F.element_at(idx, 1).alias("event"),
+        F.try_element_at(idx, F.lit(1)).alias("event"),
         F.when(idx.isNotNull(), F.slice(idx, 2, F.greatest(F.size(idx) - 1, F.lit(0))))
         .alias("indexed_values"),
         data.alias("data_values"))
@@ -37,7 +37,7 @@ def event_counts_by_contract(logs: DataFrame) -> DataFrame:
     """Events and emitting transactions per (address, event signature)."""
     parsed = _distinct_logs(logs).select(
         "address", "transaction_hash",
-        F.element_at(F.from_json("indexed", "array<string>"), 1).alias("event"))
+        F.try_element_at(F.from_json("indexed", "array<string>"), F.lit(1)).alias("event"))
     return (parsed.groupBy("address", "event")
             .agg(F.count(F.lit(1)).alias("log_count"),
                  F.count_distinct("transaction_hash").alias("tx_count")))
@@ -53,9 +53,9 @@ def token_transfer_volume(logs: DataFrame) -> DataFrame:
     idx = F.from_json("indexed", "array<string>")
     data = F.from_json("data", "array<string>")
     transfers = (d.select("address", "block_date", idx.alias("idx"), data.alias("dv"))
-                 .where(F.element_at("idx", 1) == TRANSFER_EVENT)
+                 .where(F.try_element_at("idx", F.lit(1)) == TRANSFER_EVENT)
                  .select("address", "block_date",
-                         F.element_at("idx", 2).alias("sender"),
+                         F.try_element_at("idx", F.lit(2)).alias("sender"),
                          hex_to_decimal(F.try_element_at("dv", F.lit(1))).alias("amount"))
                  .where(F.col("amount").isNotNull()))
     return (transfers.groupBy("address", "block_date")
@@ -78,7 +78,7 @@ def token_balance_changes(logs: DataFrame) -> DataFrame:
     idx = F.from_json("indexed", "array<string>")
     data = F.from_json("data", "array<string>")
     transfers = (d.select(F.col("address").alias("token"), idx.alias("idx"), data.alias("dv"))
-                 .where(F.element_at("idx", 1) == TRANSFER_EVENT)
+                 .where(F.try_element_at("idx", F.lit(1)) == TRANSFER_EVENT)
                  .select("token",
                          F.try_element_at("idx", F.lit(2)).alias("sender"),
                          F.try_element_at("idx", F.lit(3)).alias("receiver"),
