@@ -140,22 +140,26 @@ def missing_receipts(txs: DataFrame, receipts: DataFrame) -> DataFrame:
 def chain_continuity(blocks: DataFrame) -> DataFrame:
     """(number, issue) for height gaps, forks and broken parent links.
 
-    Each rule is an equi-join between a height and the height below it, so
-    no step orders the whole chain in one task.
+    One distinct (number, hash, parent_hash) table feeds every rule.  A
+    height links to the one below when one of its parent hashes equals one
+    of that height's hashes: a semi-join of (number, parent_hash) against
+    (number + 1, hash).  Per height, one aggregate then counts hashes and
+    links; a height with no row below (other than the lowest) is a gap.
+    All steps are equi-joins and aggregates, so no step orders the chain or
+    gathers a height's rows into a list.
     """
     b = blocks.select("number", "hash", "parent_hash").distinct()
-    numbers = b.groupBy("number").agg(F.count_distinct("hash").alias("hash_count"))
-    below = numbers.select((F.col("number") + 1).alias("number"))
-    lowest = numbers.agg(F.min("number")).scalar()
-    gaps = (numbers.join(below, "number", "left_anti")
-            .where(F.col("number") > lowest)
-            .select("number", F.lit("gap").alias("issue")))
-    forks = numbers.where(F.col("hash_count") > 1).select("number", F.lit("fork").alias("issue"))
-    prev_hashes = b.select((F.col("number") + 1).alias("number"),
-                           F.col("hash").alias("parent_hash")).distinct()
-    linked = b.select("number", "parent_hash").join(
-        prev_hashes, ["number", "parent_hash"], "left_semi").select("number").distinct()
-    broken = (numbers.join(below, "number", "left_semi")
-              .join(linked, "number", "left_anti")
-              .select("number", F.lit("broken_link").alias("issue")))
-    return gaps.unionByName(forks).unionByName(broken)
+    below = b.select((F.col("number") + 1).alias("number"),
+                     F.col("hash").alias("parent_hash"))
+    linked = b.join(below, ["number", "parent_hash"], "left_semi").select(
+        "number", F.lit(1).alias("_linked"))
+    has_below = below.select("number").distinct().select("number", F.lit(1).alias("_below"))
+    per = (b.groupBy("number").agg(F.count_distinct("hash").alias("hash_count"))
+           .join(has_below, "number", "left")
+           .join(linked.distinct(), "number", "left"))
+    lowest = b.agg(F.min("number")).scalar()
+    issues = F.array_compact(F.array(
+        F.when(F.col("_below").isNull() & (F.col("number") > lowest), F.lit("gap")),
+        F.when(F.col("hash_count") > 1, F.lit("fork")),
+        F.when(F.col("_below").isNotNull() & F.col("_linked").isNull(), F.lit("broken_link"))))
+    return per.select("number", F.explode(issues).alias("issue"))
