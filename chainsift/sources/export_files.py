@@ -14,6 +14,8 @@ name the expected layout, else the read fails.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,6 +129,9 @@ def read_block_manifest(spark: SparkSession, path: str, day=None,
 
 # ------------------------------------------------- receipts, two layouts
 
+# Concurrent first-line reads when choosing receipt layouts.
+HEADER_READERS = 16
+
 RECEIPT_HEADERS = {
     9: ",".join(RECEIPT_COLUMNS_9),
     8: ",".join(RECEIPT_COLUMNS_8),
@@ -164,16 +169,18 @@ def _first_line(spark: SparkSession, fs, file: str) -> str:
 def read_receipts_any_layout(spark: SparkSession, path: str) -> DataFrame:
     """Receipt CSV files of either layout, chosen per file by its header.
 
-    Only each file's first line is read on the driver (file metadata, not
-    data); each layout's files are then read in parallel under their own
-    schema.  A header naming neither layout fails the read.  Output columns
+    Only each file's first line is read on the driver (concurrently; file
+    metadata, not data); each layout's files are then read in parallel under
+    their own schema.  A header naming neither layout fails the read.  Output columns
     follow the nine-column layout plus ``layout``; step_price is NULL for
     eight-column files.
     """
     fs, files = _data_files(spark, path)
     by_layout = {8: [], 9: []}
-    for f in files:
-        header = _first_line(spark, fs, f)
+    # First lines are small, independent reads; fetch them concurrently.
+    with ThreadPoolExecutor(max_workers=HEADER_READERS) as pool:
+        headers = list(pool.map(lambda f: _first_line(spark, fs, f), files))
+    for f, header in zip(files, headers):
         match = [n for n, h in RECEIPT_HEADERS.items() if h == header]
         if not match:
             raise ValueError(f"receipt file {f} has an unknown header: {header[:200]!r}")
