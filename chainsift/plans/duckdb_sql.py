@@ -474,6 +474,116 @@ FROM per_block p LEFT JOIN steps s ON s.block_number = p.block_number
 GROUP BY p.block_date
 """
 
+
+def _clean_from(source: str, name: str) -> str:
+    """The cleaning rules over ``source`` as a CTE named ``name``."""
+    ts = _CLEAN[_CLEAN.index("tx_ts AS ("):_CLEAN.index("clean_txs AS (")]
+    body = _CLEAN[_CLEAN.index("clean_txs AS ("):_CLEAN.index("ranked AS (")]
+    return (ts.replace("tx_ts AS (", f"{name}_ts AS (").replace("FROM chain_txs", f"FROM {source}")
+            + body.replace("clean_txs AS (", f"{name} AS (").replace("FROM tx_ts", f"FROM {name}_ts")
+            ).rstrip().rstrip(",")
+
+
+_REPLACED = ("WITH " + _clean_from("chain_txs", "target") + ",\n" + _clean_from("tx_reexport", "batch")
+             + """
+SELECT * FROM target
+WHERE block_number NOT IN (SELECT block_number FROM batch)
+UNION ALL
+SELECT * FROM batch
+""")
+
+LOAD_TRANSACTIONS_REPLACE_BY_BLOCK = _REPLACED
+
+QUARANTINE_TRANSACTIONS = _W + """
+SELECT hash, block_number, transaction_index, block_date, reasons FROM (
+  SELECT hash, block_number, transaction_index, block_date,
+         list_filter([
+           CASE WHEN value IS NULL OR NOT regexp_full_match(value, '[0-9]{1,38}') THEN 'value' END,
+           CASE WHEN NOT (step_limit IS NULL OR step_limit = ''
+                          OR regexp_full_match(step_limit, '[0-9]{1,38}')) THEN 'step_limit' END,
+           CASE WHEN ts_decoded IS NULL THEN 'timestamp' END,
+           CASE WHEN NOT (nid IS NULL OR nid = '' OR (regexp_full_match(nid, '[0-9]+')
+                          AND TRY_CAST(nid AS INTEGER) IS NOT NULL)) THEN 'nid' END,
+           CASE WHEN NOT (nonce IS NULL OR nonce = '' OR regexp_full_match(nonce, '[0-9]+'))
+                THEN 'nonce' END,
+           CASE WHEN hash IS NULL THEN 'hash' END,
+           CASE WHEN transaction_index IS NULL THEN 'transaction_index' END,
+           CASE WHEN block_hash IS NULL THEN 'block_hash' END,
+           CASE WHEN block_number IS NULL THEN 'block_number' END,
+           CASE WHEN NOT (fee IS NULL OR fee = '' OR regexp_full_match(fee, '[0-9]{1,38}'))
+                THEN 'fee' END], lambda x: x IS NOT NULL) AS reasons
+  FROM tx_ts)
+WHERE len(reasons) > 0
+"""
+
+CLEAN_RECEIPTS = """
+SELECT transaction_hash, transaction_index, block_hash, block_number,
+       CAST(cumulative_step_used AS DECIMAL(38,0)) AS cumulative_step_used,
+       CAST(step_used AS DECIMAL(38,0)) AS step_used,
+       CASE WHEN step_price IS NULL OR step_price = '' THEN NULL
+            ELSE CAST(step_price AS DECIMAL(38,0)) END AS step_price,
+       score_address,
+       CASE WHEN status IN ('1', '0x1') THEN '1' WHEN status IN ('0', '0x0') THEN '0' END AS status,
+       block_date
+FROM tx_receipts
+WHERE transaction_hash IS NOT NULL AND transaction_index IS NOT NULL
+  AND block_hash IS NOT NULL AND block_number IS NOT NULL
+  AND regexp_full_match(coalesce(cumulative_step_used, ''), '[0-9]{1,38}')
+  AND regexp_full_match(coalesce(step_used, ''), '[0-9]{1,38}')
+  AND (step_price IS NULL OR step_price = '' OR regexp_full_match(step_price, '[0-9]{1,38}'))
+  AND (status IS NULL OR status IN ('', '1', '0x1', '0', '0x0'))
+"""
+
+_TEXT_TX = ["version", "from_address", "to_address", "value", "step_limit", "timestamp", "nid",
+            "nonce", "hash", "transaction_index", "block_hash", "block_number", "fee",
+            "signature", "data_type", "data"]
+
+CSV_EXPORT_ROUNDTRIP = ("SELECT "
+                        + ", ".join(c if c in ("transaction_index", "block_number")
+                                    else f"coalesce({c}, '') AS {c}" for c in _TEXT_TX)
+                        + ", block_date FROM chain_txs")
+
+LOGS_JSON_ROUNDTRIP = "SELECT * FROM event_logs"
+
+_RECEIPT_TEXT = ["transaction_hash", "block_hash", "cumulative_step_used", "step_used",
+                 "score_address", "status"]
+
+LOAD_RECEIPTS_ANY_LAYOUT = """
+SELECT 9 AS layout, coalesce(transaction_hash, '') AS transaction_hash, transaction_index,
+       coalesce(block_hash, '') AS block_hash, block_number,
+       coalesce(cumulative_step_used, '') AS cumulative_step_used,
+       coalesce(step_used, '') AS step_used, coalesce(step_price, '') AS step_price,
+       coalesce(score_address, '') AS score_address, coalesce(status, '') AS status, block_date
+FROM tx_receipts
+UNION ALL
+SELECT 8, coalesce(transaction_hash, ''), transaction_index, coalesce(block_hash, ''),
+       block_number, coalesce(cumulative_step_used, ''), coalesce(step_used, ''), NULL,
+       coalesce(score_address, ''), coalesce(status, ''), block_date
+FROM tx_receipts
+"""
+
+STREAMING_FIRST_SEEN_HASHES = """
+WITH f AS (SELECT hash, min(block_date) AS first_block_date, count(*) AS copies
+           FROM chain_txs GROUP BY hash)
+SELECT f.hash, f.first_block_date,
+       (SELECT min(t.block_number) FROM chain_txs t
+        WHERE t.hash = f.hash AND t.block_date = f.first_block_date) AS first_block,
+       f.copies
+FROM f
+"""
+
+REFRESH_VIEWS = _W + """
+SELECT 'reduced_trans' AS view, count(*) AS row_count FROM reduced
+UNION ALL SELECT 'current_period', count(*) FROM current_period
+UNION ALL SELECT 'previous_period', count(*) FROM previous_period
+"""
+
+CREATE_OR_REPLACE_VIEW = _W + """
+SELECT block_date, count(*) AS tx_count, count(DISTINCT from_address) AS senders
+FROM clean_txs GROUP BY block_date
+"""
+
+
 DUCKDB_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
@@ -515,4 +625,18 @@ DUCKDB_SQL = {
     "event_counts_by_contract": EVENT_COUNTS_BY_CONTRACT,
     "contract_deployments_daily": CONTRACT_DEPLOYMENTS_DAILY,
     "block_fullness_daily": BLOCK_FULLNESS_DAILY,
+    "reload_transactions_full": CLEAN_TRANSACTIONS,
+    "write_clustered_by_block": CLEAN_TRANSACTIONS,
+    "load_transactions_replace_by_block": LOAD_TRANSACTIONS_REPLACE_BY_BLOCK,
+    "incremental_load_stream": LOAD_TRANSACTIONS_REPLACE_BY_BLOCK,
+    "quarantine_transactions": QUARANTINE_TRANSACTIONS,
+    "clean_receipts": CLEAN_RECEIPTS,
+    "csv_export_roundtrip": CSV_EXPORT_ROUNDTRIP,
+    "logs_json_roundtrip": LOGS_JSON_ROUNDTRIP,
+    "load_receipts_any_layout": LOAD_RECEIPTS_ANY_LAYOUT,
+    "streaming_daily_activity": DAILY_ACTIVITY,
+    "streaming_first_seen_hashes": STREAMING_FIRST_SEEN_HASHES,
+    "refresh_views": REFRESH_VIEWS,
+    "save_query_result": TX_PER_DESTINATION,
+    "create_or_replace_view": CREATE_OR_REPLACE_VIEW,
 }
