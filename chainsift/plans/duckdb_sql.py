@@ -584,6 +584,40 @@ FROM clean_txs GROUP BY block_date
 """
 
 
+
+def _q(expr: str) -> str:
+    """A CSV field: quoted, inner quotes doubled, NULL as empty."""
+    return f"""'"' || replace(coalesce(CAST({expr} AS VARCHAR), ''), '"', '""') || '"'"""
+
+
+_DEST_LINES = f"""
+dest AS ({TX_PER_DESTINATION[TX_PER_DESTINATION.index("SELECT d.to_address"):]}),
+dest_lines AS (
+  SELECT row_number() OVER (ORDER BY total_active_wallets DESC, to_address ASC NULLS LAST,
+                                     name ASC NULLS LAST) AS line_no,
+         {_q("to_address")} || ',' || {_q("name")} || ',' || {_q("total_tx")} || ','
+           || {_q("total_active_wallets")} || ',' || {_q("average_tx_per_wallet")} AS line
+  FROM dest
+)
+"""
+
+PUBLISH_REPORT_CSV = _W + ", " + _DEST_LINES + "SELECT line_no, line FROM dest_lines"
+
+NIGHTLY_REPORTS = _W + ", " + _DEST_LINES + f"""
+, wallet AS ({TX_PER_WALLET[TX_PER_WALLET.index("SELECT total_tx"):]}),
+change AS ({WALLET_ACTIVITY_CHANGE[WALLET_ACTIVITY_CHANGE.index("SELECT p.to_address"):]})
+SELECT 'tx_per_destination' AS report, line_no, line FROM dest_lines
+UNION ALL
+SELECT 'tx_per_wallet', 1, {_q("total_tx")} || ',' || {_q("total_active_wallets")} || ','
+       || {_q("average_tx_per_wallet")} FROM wallet
+UNION ALL
+SELECT 'wallet_activity_change',
+       row_number() OVER (ORDER BY delta ASC, to_address ASC NULLS LAST, name ASC NULLS LAST),
+       {_q("to_address")} || ',' || {_q("name")} || ',' || {_q("total_active_wallets_pp")}
+       || ',' || {_q("total_active_wallets_cp")} || ',' || {_q("delta")}
+FROM change
+"""
+
 DUCKDB_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
@@ -639,4 +673,6 @@ DUCKDB_SQL = {
     "refresh_views": REFRESH_VIEWS,
     "save_query_result": TX_PER_DESTINATION,
     "create_or_replace_view": CREATE_OR_REPLACE_VIEW,
+    "publish_report_csv": PUBLISH_REPORT_CSV,
+    "nightly_reports": NIGHTLY_REPORTS,
 }
