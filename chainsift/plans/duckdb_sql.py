@@ -618,6 +618,91 @@ SELECT 'wallet_activity_change',
 FROM change
 """
 
+
+# Logs with their JSON arrays decoded; text that is not a JSON array is NULL.
+_PARSED_LOGS = """
+parsed AS (
+  SELECT *,
+    CASE WHEN json_valid(indexed) AND json_type(indexed) = 'ARRAY'
+         THEN json_transform(indexed, '["VARCHAR"]') END AS idx,
+    CASE WHEN json_valid(data) AND json_type(data) = 'ARRAY'
+         THEN json_transform(data, '["VARCHAR"]') END AS dv
+  FROM {source}
+)
+"""
+
+PARSE_LOG_EVENTS = "WITH " + _PARSED_LOGS.format(source="event_logs") + """
+SELECT log_index, transaction_hash, block_number, address, idx[1] AS event,
+       CASE WHEN idx IS NOT NULL THEN idx[2:] END AS indexed_values, dv AS data_values
+FROM parsed
+"""
+
+_TRANSFERS = ("WITH " + _PARSED_LOGS.format(source="(SELECT DISTINCT * FROM event_logs)") + """,
+transfers AS (
+  SELECT address, block_date, idx[2] AS sender, idx[3] AS receiver,
+         regexp_extract(dv[1], '^0[xX]([0-9a-fA-F]+)$', 1) AS digits
+  FROM parsed
+  WHERE idx[1] = 'Transfer(Address,Address,int,bytes)'
+    AND regexp_full_match(dv[1], '0[xX][0-9a-fA-F]+')
+),
+amounts AS (
+  SELECT address, block_date, sender, receiver,
+         CAST(CAST('0x' || digits AS UHUGEINT) AS DECIMAL(38,0)) AS amount
+  FROM transfers WHERE length(ltrim(digits, '0')) <= 31
+)
+""")
+
+TOKEN_TRANSFER_VOLUME = _TRANSFERS + """
+SELECT address, block_date, count(*) AS transfers,
+       CAST(sum(amount) AS DECIMAL(38,0)) AS amount_total, count(DISTINCT sender) AS senders
+FROM amounts GROUP BY address, block_date
+"""
+
+TOKEN_BALANCE_CHANGES = _TRANSFERS + """
+, ends AS (
+  SELECT address AS token, receiver AS holder, amount, 1 AS i, 0 AS o FROM amounts
+  UNION ALL
+  SELECT address, sender, amount, 0, 1 FROM amounts
+)
+SELECT token, holder, sum(i) AS transfers_in,
+       CAST(coalesce(sum(CASE WHEN i = 1 THEN amount END), 0) AS DECIMAL(38,0)) AS received,
+       sum(o) AS transfers_out,
+       CAST(coalesce(sum(CASE WHEN o = 1 THEN amount END), 0) AS DECIMAL(38,0)) AS sent,
+       CAST(coalesce(sum(CASE WHEN i = 1 THEN amount END), 0)
+            - coalesce(sum(CASE WHEN o = 1 THEN amount END), 0) AS DECIMAL(38,0)) AS net
+FROM ends WHERE holder IS NOT NULL GROUP BY token, holder
+"""
+
+METHOD_CALLS_BY_CONTRACT = _W + """
+SELECT to_address, method, count(*) AS calls, count(DISTINCT from_address) AS senders
+FROM (SELECT to_address, from_address,
+             CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
+                       AND json_type(data, '$.method') = 'VARCHAR'
+                  THEN json_extract_string(data, '$.method') END AS method
+      FROM by_hash WHERE data_type = 'call')
+GROUP BY to_address, method
+"""
+
+
+def _missing(table: str, cols) -> str:
+    items = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in cols)
+    cond = " OR ".join(f"{c} IS NULL" for c in cols)
+    return (f"SELECT '{table}' AS table_name, block_date, "
+            f"list_filter([{items}], lambda x: x IS NOT NULL) AS missing "
+            f"FROM {table} WHERE {cond}")
+
+
+MISSING_REQUIRED_FIELDS = "\nUNION ALL\n".join([
+    _missing("chain_blocks", ["number", "hash", "timestamp"]),
+    _missing("chain_txs", ["hash", "transaction_index", "block_hash", "block_number"]),
+    _missing("tx_receipts", ["transaction_hash", "transaction_index", "block_hash",
+                             "block_number"]),
+    _missing("event_logs", ["log_index", "transaction_hash", "transaction_index", "block_hash",
+                            "block_number"]),
+])
+
+APPLY_SCHEMA_FILE = "SELECT * FROM chain_txs"
+
 DUCKDB_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
@@ -675,4 +760,10 @@ DUCKDB_SQL = {
     "create_or_replace_view": CREATE_OR_REPLACE_VIEW,
     "publish_report_csv": PUBLISH_REPORT_CSV,
     "nightly_reports": NIGHTLY_REPORTS,
+    "parse_log_events": PARSE_LOG_EVENTS,
+    "token_transfer_volume": TOKEN_TRANSFER_VOLUME,
+    "token_balance_changes": TOKEN_BALANCE_CHANGES,
+    "method_calls_by_contract": METHOD_CALLS_BY_CONTRACT,
+    "missing_required_fields": MISSING_REQUIRED_FIELDS,
+    "apply_schema_file": APPLY_SCHEMA_FILE,
 }
