@@ -703,6 +703,19 @@ MISSING_REQUIRED_FIELDS = "\nUNION ALL\n".join([
 
 APPLY_SCHEMA_FILE = "SELECT * FROM chain_txs"
 
+
+# Unicode White_Space: the separators (Z) plus tab, line feed, vertical tab,
+# form feed, carriage return and next line.
+_BLANK = r"[\t\n\x0B\f\r\x{85}\p{Z}]*"
+
+CLEAN_TRANSACTIONS_BLANKS_NULL = _W + "SELECT " + ", ".join(
+    f"CASE WHEN {c} IS NULL OR regexp_full_match({c}, '{_BLANK}') THEN NULL ELSE {c} END AS {c}"
+    if c in ("version", "from_address", "to_address", "nonce", "signature", "data_type", "data")
+    else c
+    for c in ["version", "from_address", "to_address", "value", "step_limit", "timestamp", "nid",
+              "nonce", "hash", "transaction_index", "block_hash", "block_number", "fee",
+              "signature", "data_type", "data", "block_date"]) + " FROM clean_txs"
+
 DUCKDB_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
@@ -766,4 +779,5 @@ DUCKDB_SQL = {
     "method_calls_by_contract": METHOD_CALLS_BY_CONTRACT,
     "missing_required_fields": MISSING_REQUIRED_FIELDS,
     "apply_schema_file": APPLY_SCHEMA_FILE,
+    "clean_transactions_blanks_null": CLEAN_TRANSACTIONS_BLANKS_NULL,
 }
