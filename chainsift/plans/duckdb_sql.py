@@ -716,6 +716,25 @@ CLEAN_TRANSACTIONS_BLANKS_NULL = _W + "SELECT " + ", ".join(
               "nonce", "hash", "transaction_index", "block_hash", "block_number", "fee",
               "signature", "data_type", "data", "block_date"]) + " FROM clean_txs"
 
+
+WALLET_TRANSFER_COMPONENTS = "WITH RECURSIVE " + _CLEAN + """
+, edges AS (
+  SELECT DISTINCT from_address AS a, to_address AS b FROM reduced
+  WHERE starts_with(from_address, 'hx') AND starts_with(to_address, 'hx')
+    AND from_address <> to_address
+),
+undirected AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+nodes AS (SELECT DISTINCT a AS n FROM undirected),
+reach(n, r) AS (
+  SELECT n, n FROM nodes
+  UNION
+  SELECT reach.n, undirected.b FROM reach JOIN undirected ON reach.r = undirected.a
+),
+comp AS (SELECT n, min(r) AS component FROM reach GROUP BY n)
+SELECT n AS address, component, count(*) OVER (PARTITION BY component) AS component_size
+FROM comp
+"""
+
 DUCKDB_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
@@ -780,4 +799,5 @@ DUCKDB_SQL = {
     "missing_required_fields": MISSING_REQUIRED_FIELDS,
     "apply_schema_file": APPLY_SCHEMA_FILE,
     "clean_transactions_blanks_null": CLEAN_TRANSACTIONS_BLANKS_NULL,
+    "wallet_transfer_components": WALLET_TRANSFER_COMPONENTS,
 }
