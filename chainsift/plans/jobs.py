@@ -120,14 +120,18 @@ def transaction_hashes_by_date(spark, root):
 # ------------------------------------------------------- views and reports
 
 def reduced_transactions(spark, root):
+    """The slim view: one row per loaded transaction with event time."""
     return V.reduced_transactions(_tables(spark, root, "chain_txs"))
 
 
 def current_period(spark, root, as_of=AS_OF):
+    """Wallet-sent transactions of the 30 days up to the report date, both midnights
+    included."""
     return V.current_period(reduced_transactions(spark, root), as_of)
 
 
 def previous_period(spark, root, as_of=AS_OF):
+    """Wallet-sent transactions of the 30 days before the current period."""
     return V.previous_period(reduced_transactions(spark, root), as_of)
 
 
@@ -176,17 +180,20 @@ def _change_order():
 
 
 def tx_per_wallet(spark, root, as_of=AS_OF):
+    """Nightly report, published as CSV: transactions, active wallets, integer ratio."""
     cur = V.current_period(_by_hash(spark, root, *_SLIM), as_of)
     return _publish(spark, R.tx_per_wallet(cur), "tx_per_wallet", as_of, [])
 
 
 def tx_per_destination(spark, root, as_of=AS_OF):
+    """Nightly report per destination, published as CSV: counts, label, integer average."""
     cur = V.current_period(_by_hash(spark, root, *_SLIM), as_of)
     report = R.tx_per_destination(cur, _labels(spark, root))
     return _publish(spark, report, "tx_per_destination", as_of, _dest_order())
 
 
 def wallet_activity_change(spark, root, as_of=AS_OF):
+    """Nightly report, published as CSV: change in active wallets per destination."""
     reduced = _by_hash(spark, root, *_SLIM)
     report = R.wallet_activity_change(V.previous_period(reduced, as_of),
                                       V.current_period(reduced, as_of), _labels(spark, root))
@@ -221,22 +228,27 @@ def nightly_reports(spark, root, as_of=AS_OF):
 # ------------------------------------------------------------- data checks
 
 def duplicate_transaction_keys(spark, root):
+    """Hashes exported more than once: exact repeats versus re-inclusions."""
     return K.duplicate_transaction_keys(_tables(spark, root, "chain_txs"))
 
 
 def duplicate_block_numbers(spark, root):
+    """Heights exported more than once, with their distinct hashes (forks)."""
     return K.duplicate_block_numbers(_tables(spark, root, "chain_blocks"))
 
 
 def duplicate_receipt_keys(spark, root):
+    """Receipt keys exported more than once."""
     return K.duplicate_receipt_keys(_tables(spark, root, "tx_receipts"))
 
 
 def duplicate_log_keys(spark, root):
+    """Event-log keys exported more than once."""
     return K.duplicate_log_keys(_tables(spark, root, "event_logs"))
 
 
 def duplicate_label_addresses(spark, root):
+    """Addresses labelled more than once; each repeat duplicates report rows."""
     return K.duplicate_label_addresses(_labels(spark, root))
 
 
@@ -245,34 +257,41 @@ def _export_tables(spark, root):
 
 
 def missing_required_fields(spark, root):
+    """Exported rows lacking a key or block reference, naming the columns."""
     return K.missing_required_fields(_export_tables(spark, root))
 
 
 def missing_export_dates(spark, root, start="2023-12-01", end="2024-03-01"):
+    """Table and date pairs in a range with no exported rows."""
     return K.missing_export_dates(_export_tables(spark, root), start, end)
 
 
 def key_conflicts(spark, root):
+    """Re-exported rows whose hash is already loaded, found before an append."""
     loaded, batch = _tables(spark, root, "chain_txs", "tx_reexport")
     return K.key_conflicts(batch, loaded)
 
 
 def drop_replaced_blocks(spark, root):
+    """Loaded transactions whose block the re-export does not replace."""
     loaded, batch = _tables(spark, root, "chain_txs", "tx_reexport")
     return K.drop_replaced_blocks(loaded, batch)
 
 
 def orphan_transactions(spark, root):
+    """Exported transactions whose block header is missing."""
     txs, blocks = _tables(spark, root, "chain_txs", "chain_blocks")
     return K.orphan_transactions(txs, blocks)
 
 
 def missing_receipts(spark, root):
+    """Exported transactions with no receipt in the same block."""
     txs, receipts = _tables(spark, root, "chain_txs", "tx_receipts")
     return K.missing_receipts(txs, receipts)
 
 
 def chain_continuity(spark, root):
+    """Height gaps, forks and parent links that miss the block below."""
     return K.chain_continuity(_tables(spark, root, "chain_blocks"))
 
 
@@ -288,24 +307,30 @@ def block_range_manifest(spark, root):
 
 
 def block_interval_stats(spark, root):
+    """Per day: count, min, max and mean seconds between consecutive heights (chain
+    health)."""
     return B.block_interval_stats(_tables(spark, root, "chain_blocks"))
 
 
 def validator_block_counts(spark, root):
+    """Blocks per validator with first and last height and missing hand-offs."""
     return B.validator_block_counts(_tables(spark, root, "chain_blocks"))
 
 
 # ------------------------------------------------------------------ events
 
 def parse_log_events(spark, root):
+    """Each log's event signature, indexed values and data values."""
     return E.parse_log_events(_tables(spark, root, "event_logs"))
 
 
 def event_counts_by_contract(spark, root):
+    """Events and emitting transactions per contract and event signature."""
     return E.event_counts_by_contract(_tables(spark, root, "event_logs"))
 
 
 def token_transfer_volume(spark, root):
+    """Per token contract and export date: Transfer events, amount and senders."""
     return E.token_transfer_volume(_tables(spark, root, "event_logs"))
 
 
@@ -316,43 +341,53 @@ def _by_hash(spark, root, *columns):
 
 
 def daily_activity(spark, root):
+    """Per day of event time: transactions, wallet senders, senders and destinations."""
     return A.daily_activity(_by_hash(spark, root, "from_address", "to_address", "timestamp"))
 
 
 def daily_new_wallets(spark, root):
+    """Per day, the wallets sending their first transaction that day."""
     return A.daily_new_wallets(_by_hash(spark, root, "from_address", "timestamp"))
 
 
 def rolling_30d_active_wallets(spark, root, start="2023-12-01", end="2024-03-01"):
+    """For each day of a range, distinct wallets and transactions of the 30 days ending
+    then."""
     return A.rolling_active_wallets(_by_hash(spark, root, "from_address", "timestamp"),
                                     start, end)
 
 
 def top_destinations_per_day(spark, root, k: int = 5):
+    """The busiest destinations of each day."""
     return A.top_destinations_per_day(_by_hash(spark, root, "to_address", "timestamp"), k)
 
 
 def wallet_retention(spark, root, as_of=AS_OF):
+    """Wallets of the previous period that stay or leave, and new ones."""
     reduced = _by_hash(spark, root, "from_address", "to_address", "timestamp")
     return A.wallet_retention(V.previous_period(reduced, as_of), V.current_period(reduced, as_of))
 
 
 def exchange_flows_daily(spark, root):
+    """Per day and exchange: transactions and value flowing in and out."""
     txs = _by_hash(spark, root, "from_address", "to_address", "value", "timestamp")
     return A.exchange_flows_daily(txs, _tables(spark, root, "exchange_wallets"))
 
 
 def net_value_per_wallet(spark, root):
+    """Value received, sent and net per wallet over successful transactions."""
     txs = _by_hash(spark, root, "hash", "block_number", "from_address", "to_address", "value")
     return A.net_value_per_wallet(txs, _tables(spark, root, "tx_receipts"))
 
 
 def largest_transfers(spark, root, k: int = 100):
+    """The hundred largest transactions by value."""
     txs = _by_hash(spark, root, "hash", "from_address", "to_address", "value", "timestamp")
     return A.largest_transfers(txs, k)
 
 
 def failure_rate_by_contract(spark, root):
+    """Share of failed transactions per destination contract."""
     txs = _by_hash(spark, root, "hash", "block_number", "to_address")
     return A.failure_rate_by_contract(txs, _tables(spark, root, "tx_receipts"))
 
@@ -363,11 +398,13 @@ def step_fees_daily(spark, root):
 
 
 def method_calls_by_contract(spark, root):
+    """Calls and distinct senders per contract and called method."""
     txs = _by_hash(spark, root, "to_address", "from_address", "data_type", "data")
     return A.method_calls_by_contract(txs)
 
 
 def late_transactions(spark, root):
+    """Per export date: transactions signed well before their block or filed a day late."""
     txs = _by_hash(spark, root, "block_number", "block_date", "timestamp")
     blocks = B.block_times(_tables(spark, root, "chain_blocks"))
     return A.late_transactions(txs, blocks)
@@ -376,14 +413,18 @@ def late_transactions(spark, root):
 # ------------------------------------------------------------- sketches
 
 def approx_active_wallets_daily(spark, root):
+    """Per day: exact transactions and a HyperLogLog estimate of wallet senders, for cheap
+    dashboards."""
     return S.approx_active_wallets_daily(_by_hash(spark, root, "from_address", "timestamp"))
 
 
 def approx_value_quantiles(spark, root):
+    """Per day: approximate median, 90th and 99th percentile of positive values."""
     return S.approx_value_quantiles(_by_hash(spark, root, "value", "timestamp"))
 
 
 def approx_top_destinations(spark, root):
+    """Destinations receiving at least 1% of all transactions, with sketch counts."""
     return S.approx_top_destinations(_by_hash(spark, root, "to_address"))
 
 
