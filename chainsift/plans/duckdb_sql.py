@@ -735,6 +735,34 @@ SELECT n AS address, component, count(*) OVER (PARTITION BY component) AS compon
 FROM comp
 """
 
+
+# Dates are walked in order, carrying the accepted ones: a date is refused
+# when a hash repeats inside it or appears under an accepted earlier date.
+LOAD_TRANSACTIONS_APPEND = "WITH RECURSIVE " + _CLEAN + """
+, pairs AS (SELECT DISTINCT block_date, hash FROM clean_txs),
+repeated AS (SELECT DISTINCT block_date FROM clean_txs GROUP BY block_date, hash
+             HAVING count(*) > 1),
+days AS (SELECT block_date, row_number() OVER (ORDER BY block_date) AS k
+         FROM (SELECT DISTINCT block_date FROM clean_txs)),
+walk(k, accepted) AS (
+  SELECT 0, CAST([] AS DATE[])
+  UNION ALL
+  SELECT w.k + 1,
+         CASE WHEN d.block_date IN (SELECT block_date FROM repeated)
+                OR EXISTS (SELECT 1 FROM pairs a JOIN pairs b ON a.hash = b.hash
+                           WHERE a.block_date = d.block_date
+                             AND list_contains(w.accepted, b.block_date))
+              THEN w.accepted
+              ELSE list_append(w.accepted, d.block_date) END
+  FROM walk w JOIN days d ON d.k = w.k + 1
+)
+SELECT version, from_address, to_address, value, step_limit, timestamp, nid, nonce, hash,
+       transaction_index, block_hash, block_number, fee, signature, data_type, data,
+       block_date
+FROM clean_txs
+WHERE list_contains((SELECT accepted FROM walk ORDER BY k DESC LIMIT 1), block_date)
+"""
+
 DUCKDB_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
@@ -800,4 +828,5 @@ DUCKDB_SQL = {
     "apply_schema_file": APPLY_SCHEMA_FILE,
     "clean_transactions_blanks_null": CLEAN_TRANSACTIONS_BLANKS_NULL,
     "wallet_transfer_components": WALLET_TRANSFER_COMPONENTS,
+    "load_transactions_append": LOAD_TRANSACTIONS_APPEND,
 }
