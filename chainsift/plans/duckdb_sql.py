@@ -763,6 +763,28 @@ FROM clean_txs
 WHERE list_contains((SELECT accepted FROM walk ORDER BY k DESC LIMIT 1), block_date)
 """
 
+
+# Long payloads split into characters; the cut keeps the most characters
+# whose running UTF-8 byte total stays within the column width.
+TRUNCATE_LONG_TEXT = """
+WITH long AS (
+  SELECT hash, block_number, data, strlen(data) AS original_bytes,
+         row_number() OVER () AS rid
+  FROM chain_txs WHERE strlen(data) > 65535
+),
+chars AS (
+  SELECT rid, unnest(generate_series(1, length(data))) AS i,
+         unnest(string_split(data, '')) AS ch
+  FROM long
+),
+running AS (
+  SELECT rid, i, sum(strlen(ch)) OVER (PARTITION BY rid ORDER BY i) AS bytes FROM chars
+),
+cut AS (SELECT rid, max(i) AS n FROM running WHERE bytes <= 65535 GROUP BY rid)
+SELECT l.hash, l.block_number, l.original_bytes, left(l.data, c.n) AS data_cut
+FROM long l JOIN cut c ON c.rid = l.rid
+"""
+
 DUCKDB_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
@@ -829,4 +851,5 @@ DUCKDB_SQL = {
     "clean_transactions_blanks_null": CLEAN_TRANSACTIONS_BLANKS_NULL,
     "wallet_transfer_components": WALLET_TRANSFER_COMPONENTS,
     "load_transactions_append": LOAD_TRANSACTIONS_APPEND,
+    "truncate_long_text": TRUNCATE_LONG_TEXT,
 }
