@@ -80,3 +80,28 @@ def block_fullness_daily(txs: DataFrame, clean_receipts: DataFrame) -> DataFrame
                  F.avg(F.coalesce("steps", zero).cast("double")).alias("avg_steps_per_block"),
                  F.max(F.coalesce("steps", zero)).cast("decimal(38,0)")
                  .alias("max_steps_per_block")))
+
+
+def leader_handoff_misses(blocks: DataFrame) -> DataFrame:
+    """Per named next leader: hand-offs and how many it missed.
+
+    A block names the validator expected to produce the next height.  For
+    every distinct (height, named leader) whose next height was exported,
+    the hand-off is missed when no row of the next height has that leader
+    as its producer.  Exact repeats count once; fork rows each count.  All
+    steps are equi-joins on (height, validator), so no step orders the chain.
+    """
+    b = blocks.select("number", "peer_id", "next_leader").distinct()
+    named = (b.where(F.col("next_leader").isNotNull() & (F.col("next_leader") != ""))
+             .select("number", "next_leader").distinct())
+    next_exists = b.select((F.col("number") - 1).alias("number")).distinct()
+    producers = (b.where(F.col("peer_id").isNotNull())
+                 .select((F.col("number") - 1).alias("number"),
+                         F.col("peer_id").alias("next_leader"), F.lit(1).alias("_made"))
+                 .distinct())
+    handoffs = named.join(next_exists, "number", "left_semi")
+    return (handoffs.join(producers, ["number", "next_leader"], "left")
+            .groupBy("next_leader")
+            .agg(F.count(F.lit(1)).alias("handoffs"),
+                 F.sum(F.when(F.col("_made").isNull(), 1).otherwise(0)).cast("bigint")
+                 .alias("missed")))

@@ -785,6 +785,19 @@ SELECT l.hash, l.block_number, l.original_bytes, left(l.data, c.n) AS data_cut
 FROM long l JOIN cut c ON c.rid = l.rid
 """
 
+
+LEADER_HANDOFF_MISSES = """
+WITH b AS (SELECT DISTINCT number, peer_id, next_leader FROM chain_blocks),
+named AS (SELECT DISTINCT number, next_leader FROM b
+          WHERE next_leader IS NOT NULL AND next_leader <> ''),
+handoffs AS (SELECT * FROM named n
+             WHERE EXISTS (SELECT 1 FROM b WHERE b.number = n.number + 1))
+SELECT next_leader, count(*) AS handoffs,
+       sum(CASE WHEN EXISTS (SELECT 1 FROM b WHERE b.number = h.number + 1
+                             AND b.peer_id = h.next_leader) THEN 0 ELSE 1 END) AS missed
+FROM handoffs h GROUP BY next_leader
+"""
+
 DUCKDB_SQL = {
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
@@ -852,4 +865,5 @@ DUCKDB_SQL = {
     "wallet_transfer_components": WALLET_TRANSFER_COMPONENTS,
     "load_transactions_append": LOAD_TRANSACTIONS_APPEND,
     "truncate_long_text": TRUNCATE_LONG_TEXT,
+    "leader_handoff_misses": LEADER_HANDOFF_MISSES,
 }

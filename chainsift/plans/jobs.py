@@ -548,3 +548,8 @@ def block_fullness_daily(spark, root):
 def token_balance_changes(spark, root):
     """Tokens received, sent and net per (token contract, holder)."""
     return E.token_balance_changes(_tables(spark, root, "event_logs"))
+
+
+def leader_handoff_misses(spark, root):
+    """Per validator named as next leader: hand-offs and those it missed."""
+    return B.leader_handoff_misses(_tables(spark, root, "chain_blocks"))
