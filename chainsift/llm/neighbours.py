@@ -29,14 +29,15 @@ from pyspark.sql import functions as F
 
 from chainsift.session import ensure_checkpoint_dir
 
-DEGREE = 24          # neighbours kept for a vector
-TREES = 4            # random partitions that the graph starts from
-LEAF = 256           # vectors compared with each other in one of their parts
-ROUNDS = 8           # most rounds of descent
-SETTLED = 0.01       # descent ends when fewer than this share of links are new
+DEGREE = 20          # neighbours kept for a vector
+TREES = 20           # random partitions that the graph starts from
+LEAF = 2048          # vectors compared with each other in one of their parts
+ROUNDS = 4           # most rounds of descent
+SETTLED = 0.05       # descent ends when fewer than this share of links are new
 ENTRIES = 256        # sampled entry points, sent to every task
-BEAM = 96            # best vectors a query remembers
-WIDTH = 12           # vectors a query expands in one round
+PER_PART = 8         # nearest vectors that a vector takes from one part
+BEAM = 48            # best vectors a query remembers
+WIDTH = 24           # vectors a query expands in one round
 STEPS = 30           # most rounds of a search
 SEED = 7
 
@@ -132,7 +133,7 @@ def first_links(nodes: DataFrame, count: int, dims: int, degree: int) -> DataFra
                .select("tree", "part", F.ceil(F.col("count") / LEAF).alias("deals")))
     dealt = placed.join(crowded, ["tree", "part"], "left").withColumn(
         "deal", F.coalesce(F.pmod(F.xxhash64("id"), F.col("deals")), F.lit(0)))
-    return compare(gathered(dealt, "tree", "part", "deal"), degree)
+    return compare(gathered(dealt, "tree", "part", "deal"), degree if planes == 0 else PER_PART)
 
 
 def neighbour_graph(nodes: DataFrame, count: int, dims: int, degree: int = DEGREE) -> DataFrame:
@@ -140,7 +141,7 @@ def neighbour_graph(nodes: DataFrame, count: int, dims: int, degree: int = DEGRE
     ``nodes`` has (id, packed), ``count`` rows of ``dims`` + 1 coordinates."""
     order = [F.desc("score"), "other"]
     graph = best(first_links(nodes, count, dims, degree).distinct(), "id", degree, order).checkpoint()
-    for _ in range(ROUNDS if count > 2 * LEAF else 0):
+    for _ in range(ROUNDS if count > LEAF else 0):
         # Who shares neighbour "at": its own neighbours, and those it is near to.
         back = best(graph.select(F.col("other").alias("at"), "id", "score"), "at", degree,
                     [F.desc("score"), "id"])
@@ -161,48 +162,69 @@ def neighbour_graph(nodes: DataFrame, count: int, dims: int, degree: int = DEGRE
 
 def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, entries: pd.DataFrame) -> DataFrame:
     """(query, id): the ``BEAM`` best nodes that each query (query, packed)
-    finds from the entry points and, if the query is itself a node, from there."""
+    finds from the entry points and, if the query is itself a node, from there.
+
+    A query is one row with the arrays ``ids``, ``scores`` and ``done`` of what
+    it remembers, best first; each step brings it the vectors next to the best
+    ``WIDTH`` that it has not expanded yet.
+    """
     entry_ids, entry_vectors = entries["id"].to_numpy(np.int64), matrix(entries["packed"].tolist())
+    state = "ids array<long>, scores array<float>, done array<boolean>"
+
+    def remembered(ids: np.ndarray, scores: np.ndarray, done: np.ndarray) -> tuple:
+        top = np.lexsort((ids, -scores))[:BEAM]
+        return ids[top], scores[top], done[top]
 
-    @F.pandas_udf("array<struct<id:long,score:float>>")
-    def enter(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(state)
+    def enter(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for packed in batches:
-            scores = matrix(packed.tolist()) @ entry_vectors.T if len(packed) else np.zeros((0, 1))
-            tops = np.argsort(-scores, axis=1, kind="stable")[:, :WIDTH]
-            yield pd.Series([[{"id": int(entry_ids[i]), "score": float(s[i])} for i in t]
-                             for s, t in zip(scores, tops)])
-
-    @F.pandas_udf("float")
-    def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for a, b in batches:
-            yield pd.Series((matrix(a.tolist()) * matrix(b.tolist())).sum(axis=1)
-                            if len(a) else [], dtype="float32")
-
-    links = (graph.select("id", "other")
-             .unionByName(best(graph.select(F.col("other").alias("id"), F.col("id").alias("other"),
-                                            "score"), "id", DEGREE, [F.desc("score"), "other"])
-                          .select("id", "other")).distinct().checkpoint())
-    order = [F.desc("score"), "id"]
-    own = queries.join(nodes.select("id"), queries["query"] == nodes["id"]).select(
-        "query", "id", F.lit(1.0).cast("float").alias("score"))
-    beam = (queries.select("query", F.explode(enter("packed")).alias("e")).select("query", "e.*")
-            .unionByName(own).groupBy("query", "id").agg(F.max("score").alias("score"))
-            .withColumn("done", F.lit(False)).checkpoint())
-    for _ in range(STEPS):
-        front = best(beam.where(~F.col("done")), "query", WIDTH, order)
-        reached = (front.join(links, "id").select("query", F.col("other").alias("id")).distinct()
-                   .join(beam.select("query", "id"), ["query", "id"], "left_anti"))
-        scored = (reached.join(nodes.withColumnRenamed("packed", "there"), "id")
-                  .join(queries, "query")
-                  .select("query", "id", score("packed", "there").alias("score"),
-                          F.lit(False).alias("done")))
-        opened = front.select("query", "id", F.lit(True).alias("now"))
-        seen = beam.join(opened, ["query", "id"], "left").select(
-            "query", "id", "score", (F.col("done") | F.coalesce("now", F.lit(False))).alias("done"))
-        beam = best(seen.unionByName(scored), "query", BEAM, order).checkpoint()
-        if beam.where(~F.col("done")).isEmpty():
+            yield pd.DataFrame([remembered(entry_ids, entry_vectors @ matrix([p])[0],
+                                           np.zeros(len(entry_ids), bool)) for p in packed],
+                               columns=["ids", "scores", "done"])
+
+    @F.pandas_udf(state)
+    def advance(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
+            out = []
+            for packed, ids, scores, done, met, vectors in zip(*columns):
+                opened = np.flatnonzero(~done.astype(bool))[:WIDTH]
+                done = done.astype(bool)
+                done[opened] = True
+                if met is not None and len(met):
+                    new, first = np.unique(met, return_index=True)
+                    fresh = ~np.isin(new, ids)
+                    new, first = new[fresh], first[fresh]
+                    if len(new):
+                        found = matrix([vectors[i] for i in first]) @ matrix([packed])[0]
+                        ids, scores = np.append(ids, new), np.append(scores, found)
+                        done = np.append(done, np.zeros(len(new), bool))
+                out.append(remembered(ids, scores, done))
+            yield pd.DataFrame(out, columns=["ids", "scores", "done"])
+
+    # Links lead both ways, but from a much-linked vector to its nearest only.
+    back = best(graph.select(F.col("other").alias("id"), F.col("id").alias("other"), "score"),
+                "id", DEGREE, [F.desc("score"), "other"])
+    links = graph.unionByName(back).select("id", "other").distinct().checkpoint()
+    beam = (queries.select("query", "packed", enter("packed").alias("s"))
+            .select("query", "packed", "s.*").checkpoint())
+    own = queries.join(nodes.select(F.col("id").alias("query")), "query").select(
+        "query", F.col("query").alias("id"))
+    for step in range(STEPS):
+        waiting = F.slice(F.filter(F.arrays_zip("ids", "done"), lambda n: ~n["done"]), 1, WIDTH)
+        front = beam.select("query", F.explode(waiting).alias("n")).select("query", "n.ids")
+        front = front.withColumnRenamed("ids", "id")
+        if step == 0:
+            front = front.unionByName(own)
+        elif front.isEmpty():
             break
-    return beam.select("query", "id")
+        met = (front.join(links, "id").select("query", F.col("other").alias("id")).distinct()
+               .join(nodes.withColumnRenamed("packed", "there"), "id")
+               .groupBy("query").agg(F.collect_list(F.struct("id", "there")).alias("m")))
+        beam = (beam.join(met, "query", "left")
+                .select("query", "packed", advance("packed", "ids", "scores", "done", F.col("m.id"),
+                                                   F.col("m.there")).alias("s"))
+                .select("query", "packed", "s.*").checkpoint())
+    return beam.select("query", F.explode("ids").alias("id"))
 
 
 def inner_product(a: Column, b: Column) -> Column:
