@@ -1,23 +1 @@
 """Column expressions for the export's encodings."""
-
-from chainsift.functions.scalar import (
-    blank_to_null,
-    decimal_text,
-    empty_to_null,
-    epoch_seconds,
-    event_time,
-    hex_epoch,
-    hex_to_decimal,
-    integer_ratio,
-    is_wallet,
-    partition_date,
-    period_start,
-    truncate_utf8,
-    utf8_bytes,
-)
-
-__all__ = [
-    "blank_to_null", "decimal_text", "empty_to_null", "epoch_seconds", "event_time",
-    "hex_epoch", "hex_to_decimal", "integer_ratio", "is_wallet", "partition_date",
-    "period_start", "truncate_utf8", "utf8_bytes",
-]

@@ -147,27 +147,27 @@ def hex_to_decimal(col) -> Column:
 
     Leading zeros are ignored.  Up to 31 significant digits (124 bits, below
     10**38) are exact: 16 digits go through ``conv``; longer numbers are split
-    into a high part and their last 15 digits.  Longer values give NULL.
+    into a high part and their last 15 digits.  Values from 10^38 on give NULL.
     """
     digits = F.regexp_extract(_c(col), r"^0[xX]([0-9a-fA-F]+)\z", 1)
     return _hex_to_decimal(digits)
 
 
-def _long_hex_part(sig: Column, hi: bool) -> Column:
-    n = F.length(sig)
-    part = F.substring(sig, F.lit(1), n - 15) if hi else F.substring(sig, n - 14, 15)
-    return F.conv(part, 16, 10)
-
-
 def _hex_to_decimal(digits: Column) -> Column:
+    """Read in three parts of 15 digits; values from 10^38 on give NULL."""
     sig = F.regexp_replace(digits, r"^0+", "")
-    n = F.length(sig)
+    padded = F.lpad(sig, 45, "0")
+    value = F.lit(0).cast("decimal(38,0)")
+    for start in (1, 16, 31):
+        part = F.conv(F.substring(padded, start, 15), 16, 10).cast("decimal(38,0)")
+        value = F.try_add(F.try_multiply(value, F.lit(_TWO_POW_60).cast("decimal(19,0)")), part)
+    return F.when((digits != "") & (F.length(sig) <= 32), value.cast("decimal(38,0)"))
+
+
+def exact_sum(amount: Column, counted: Column | None = None) -> Column:
+    """Sum of ``amount`` over the counted rows: 0 for none, and NULL, never a
+    short sum, if an amount or the total needs more than 38 digits."""
+    counted = F.lit(True) if counted is None else counted
     zero = F.lit(0).cast("decimal(38,0)")
-    short = F.conv(sig, 16, 10).cast("decimal(38,0)")
-    long_ = (_long_hex_part(sig, True).cast("decimal(38,0)")
-             * F.lit(_TWO_POW_60).cast("decimal(19,0)")
-             + _long_hex_part(sig, False).cast("decimal(38,0)")).cast("decimal(38,0)")
-    return (F.when(digits == "", F.lit(None).cast("decimal(38,0)"))
-            .when(n == 0, zero)
-            .when(n <= 16, short)
-            .when(n <= 31, long_))
+    total = F.try_sum(F.when(counted & amount.isNotNull(), amount).otherwise(zero))
+    return F.when(F.count_if(counted & amount.isNull()) == 0, total).cast("decimal(38,0)")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chainsift.functions.scalar import is_wallet
+from chainsift.functions.scalar import exact_sum, is_wallet
 from chainsift.session import bounded_broadcast
 
 SUCCESS = ("1", "0x1")
@@ -221,13 +221,29 @@ def step_fees_daily(clean_receipts: DataFrame) -> DataFrame:
                  .alias("failed")))
 
 
+def fees_by_sender_daily(txs: DataFrame, clean_receipts: DataFrame) -> DataFrame:
+    """Fees paid per receipt date and sending wallet, failed transactions
+    included; ``txs`` has one row per hash, receipts are joined in the same block."""
+    fee = F.try_multiply("step_used", "step_price").cast("decimal(38,0)")
+    paid = (txs.where(is_wallet("from_address")).select("hash", "block_number", "from_address")
+            .join(clean_receipts.select(F.col("transaction_hash").alias("hash"), "block_number",
+                                        "block_date", "step_used", "step_price"),
+                  ["hash", "block_number"]))
+    return (paid.groupBy("block_date", "from_address")
+            .agg(F.count_distinct("hash").alias("tx_count"),
+                 F.count_if(F.col("step_price").isNull()).alias("unpriced"),
+                 exact_sum(fee, F.col("step_price").isNotNull()).alias("total_fee")))
+
+
 def method_calls_by_contract(txs: DataFrame) -> DataFrame:
     """Calls and distinct senders per (destination, called method).
 
     ``method`` is the string value of the payload's top-level ``method`` key
     when the payload parses as JSON; a non-string value or unparsable
-    payload gives NULL.  Parsing uses Spark's native variant type.
+    payload gives NULL.  Parsing uses Spark's native variant type; if a key
+    is repeated, its last value counts.
     """
+    txs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     calls = (txs.where(F.col("data_type") == "call")
              .select("to_address", "from_address",
                      F.expr("variant_get(try_parse_json(data), '$.method')").alias("_m"))

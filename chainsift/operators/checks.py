@@ -8,9 +8,10 @@ wide columns of the many unrepeated rows never cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainsift.functions.scalar import is_wallet
 from chainsift.schemas import EXPORT_TABLES, REQUIRED
 from chainsift.session import bounded_broadcast
 
@@ -163,3 +164,36 @@ def chain_continuity(blocks: DataFrame) -> DataFrame:
         F.when(F.col("hash_count") > 1, F.lit("fork")),
         F.when(F.col("_below").isNotNull() & F.col("_linked").isNull(), F.lit("broken_link"))))
     return per.select("number", F.explode(issues).alias("issue"))
+
+
+def sender_nonce_gaps(txs: DataFrame) -> DataFrame:
+    """Nonces that a wallet skipped or used more than once.
+
+    Nonces are whole numbers of any length, kept as text.  A gap starts at a
+    nonce whose successor is missing and ends at one that succeeds none; only
+    these few are put in order per wallet, so a busy wallet stays spread.
+    """
+    whole = F.regexp_replace("nonce", r"^0+(?=.)", "")
+    used = (txs.where(is_wallet("from_address") & F.col("nonce").rlike(r"^[0-9]+\z"))
+            .groupBy("from_address", whole.alias("nonce"))
+            .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("hash").alias("hash_count")))
+    head = F.regexp_replace("nonce", r"9+\z", "")
+    raised = F.when(head == "", F.lit("1")).otherwise(F.concat(
+        F.expr("left(_head, length(_head) - 1)"), (F.right("_head", F.lit(1)).cast("int") + 1).cast("string")))
+    after = (used.withColumn("_head", head)
+             .select("from_address", F.col("nonce").alias("before"), F.concat(
+                 raised, F.expr("repeat('0', length(nonce) - length(_head))")).alias("nonce")))
+    starts = (after.join(used, ["from_address", "nonce"], "left_anti")
+              .select("from_address", F.col("before").alias("nonce"), F.lit(1).alias("start")))
+    ends = (used.join(after, ["from_address", "nonce"], "left_anti")
+            .select("from_address", "nonce", F.lit(0).alias("start")))
+    order = Window.partitionBy("from_address").orderBy(F.length("nonce"), "nonce", "start")
+    skipped = (starts.unionByName(ends).withColumn("next_nonce", F.lead("nonce").over(order))
+               .where((F.col("start") == 1) & F.col("next_nonce").isNotNull())
+               .join(used, ["from_address", "nonce"])
+               .select("from_address", F.lit("skipped").alias("issue"), "nonce", "next_nonce",
+                       "row_count", "hash_count"))
+    reused = used.where("row_count > 1").select(
+        "from_address", F.lit("reused").alias("issue"), "nonce",
+        F.lit(None).cast("string").alias("next_nonce"), "row_count", "hash_count")
+    return skipped.unionByName(reused)

@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions.scalar import hex_to_decimal
+from chainsift.functions.scalar import exact_sum, hex_to_decimal
 from chainsift.operators.dedup import distinct_rows
 
 # Signature of a token transfer event.
 TRANSFER_EVENT = "Transfer(Address,Address,int,bytes)"
 
 
+HEX_AMOUNT = r"^0[xX][0-9a-fA-F]+\z"
+
+
+def json_texts(name: str) -> Column:
+    """The elements of a JSON array in column ``name`` as strings; NULL for
+    any other text.
+
+    The text is read as the value of a one-key object, so text that closes the
+    array early and goes on is seen as more keys or a wrong ending.
+    """
+    wrapped = F.concat(F.lit('{"v":'), F.col(name), F.lit("}"))
+    read = F.from_json(wrapped, "struct<v:array<string>>", {"allowSingleQuotes": "false"})["v"]
+    return F.when((F.size(F.json_object_keys(wrapped)) == 1) & F.col(name).rlike(r"\]\s*\z"), read)
+
+
 def parse_log_events(logs: DataFrame) -> DataFrame:
     """Split each log's JSON text into event signature, indexed and data values.
 
@@ -19,8 +34,8 @@ def parse_log_events(logs: DataFrame) -> DataFrame:
     that is not a JSON array yields NULL for that field's columns.  Parsing
     is Spark's native JSON reader, so strings come back unescaped.
     """
-    idx = F.from_json("indexed", "array<string>")
-    data = F.from_json("data", "array<string>")
+    idx = json_texts("indexed")
+    data = json_texts("data")
     return logs.select(
         "log_index", "transaction_hash", "block_number", "address",
         F.try_element_at(idx, F.lit(1)).alias("event"),
@@ -37,7 +52,7 @@ def event_counts_by_contract(logs: DataFrame) -> DataFrame:
     """Events and emitting transactions per (address, event signature)."""
     parsed = _distinct_logs(logs).select(
         "address", "transaction_hash",
-        F.try_element_at(F.from_json("indexed", "array<string>"), F.lit(1)).alias("event"))
+        F.try_element_at(json_texts("indexed"), F.lit(1)).alias("event"))
     return (parsed.groupBy("address", "event")
             .agg(F.count(F.lit(1)).alias("log_count"),
                  F.count_distinct("transaction_hash").alias("tx_count")))
@@ -50,17 +65,18 @@ def token_transfer_volume(logs: DataFrame) -> DataFrame:
     such a value are left out.
     """
     d = _distinct_logs(logs)
-    idx = F.from_json("indexed", "array<string>")
-    data = F.from_json("data", "array<string>")
+    idx = json_texts("indexed")
+    data = json_texts("data")
     transfers = (d.select("address", "block_date", idx.alias("idx"), data.alias("dv"))
                  .where(F.try_element_at("idx", F.lit(1)) == TRANSFER_EVENT)
                  .select("address", "block_date",
                          F.try_element_at("idx", F.lit(2)).alias("sender"),
-                         hex_to_decimal(F.try_element_at("dv", F.lit(1))).alias("amount"))
-                 .where(F.col("amount").isNotNull()))
+                         F.try_element_at("dv", F.lit(1)).alias("text"))
+                 .where(F.col("text").rlike(HEX_AMOUNT))
+                 .withColumn("amount", hex_to_decimal("text")))
     return (transfers.groupBy("address", "block_date")
             .agg(F.count(F.lit(1)).alias("transfers"),
-                 F.sum("amount").cast("decimal(38,0)").alias("amount_total"),
+                 exact_sum(F.col("amount")).alias("amount_total"),
                  F.count_distinct("sender").alias("senders")))
 
 
@@ -75,25 +91,23 @@ def token_balance_changes(logs: DataFrame) -> DataFrame:
     counts both ways.
     """
     d = _distinct_logs(logs)
-    idx = F.from_json("indexed", "array<string>")
-    data = F.from_json("data", "array<string>")
+    idx = json_texts("indexed")
+    data = json_texts("data")
     transfers = (d.select(F.col("address").alias("token"), idx.alias("idx"), data.alias("dv"))
                  .where(F.try_element_at("idx", F.lit(1)) == TRANSFER_EVENT)
                  .select("token",
                          F.try_element_at("idx", F.lit(2)).alias("sender"),
                          F.try_element_at("idx", F.lit(3)).alias("receiver"),
-                         hex_to_decimal(F.try_element_at("dv", F.lit(1))).alias("amount"))
-                 .where(F.col("amount").isNotNull()))
+                         F.try_element_at("dv", F.lit(1)).alias("text"))
+                 .where(F.col("text").rlike(HEX_AMOUNT))
+                 .withColumn("amount", hex_to_decimal("text")))
     ends = transfers.select("token", "amount", F.explode(F.array(
         F.struct(F.col("receiver").alias("holder"), F.lit(True).alias("inbound")),
         F.struct(F.col("sender").alias("holder"), F.lit(False).alias("inbound")))).alias("e")
     ).select("token", "amount", "e.holder", "e.inbound").where(F.col("holder").isNotNull())
-    zero = F.lit(0).cast("decimal(38,0)")
     per = ends.groupBy("token", "holder").agg(
         F.sum(F.when(F.col("inbound"), 1).otherwise(0)).cast("bigint").alias("transfers_in"),
-        F.coalesce(F.sum(F.when(F.col("inbound"), F.col("amount"))), zero)
-        .cast("decimal(38,0)").alias("received"),
+        exact_sum(F.col("amount"), F.col("inbound")).alias("received"),
         F.sum(F.when(~F.col("inbound"), 1).otherwise(0)).cast("bigint").alias("transfers_out"),
-        F.coalesce(F.sum(F.when(~F.col("inbound"), F.col("amount"))), zero)
-        .cast("decimal(38,0)").alias("sent"))
-    return per.withColumn("net", (F.col("received") - F.col("sent")).cast("decimal(38,0)"))
+        exact_sum(F.col("amount"), ~F.col("inbound")).alias("sent"))
+    return per.withColumn("net", F.try_subtract("received", "sent").cast("decimal(38,0)"))

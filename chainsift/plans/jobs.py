@@ -397,6 +397,17 @@ def step_fees_daily(spark, root):
     return A.step_fees_daily(C.clean_receipts(distinct_rows(_tables(spark, root, "tx_receipts"))))
 
 
+def fees_by_sender_daily(spark, root):
+    """Fees paid per day and sending wallet."""
+    txs = _by_hash(spark, root, "hash", "block_number", "from_address")
+    return A.fees_by_sender_daily(txs, C.clean_receipts(distinct_rows(_tables(spark, root, "tx_receipts"))))
+
+
+def sender_nonce_gaps(spark, root):
+    """Nonces that wallets skipped or used more than once."""
+    return K.sender_nonce_gaps(_tables(spark, root, "numbered_txs"))
+
+
 def method_calls_by_contract(spark, root):
     """Calls and distinct senders per contract and called method."""
     txs = _by_hash(spark, root, "to_address", "from_address", "data_type", "data")

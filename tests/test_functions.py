@@ -88,7 +88,8 @@ def test_decimal_text(spark, text, ok):
 @pytest.mark.parametrize("text,want", [
     ("0x1", Decimal(1)), ("0X00ff", Decimal(255)), ("0x" + "f" * 16, Decimal(2 ** 64 - 1)),
     ("0x" + "f" * 31, Decimal(16 ** 31 - 1)), ("0x", None), ("ff", None), ("0xzz", None),
-    ("0x" + "1" + "0" * 31, None),
+    ("0x" + "1" + "0" * 31, Decimal(16 ** 31)), (hex(10 ** 38 - 1), Decimal(10 ** 38 - 1)),
+    (hex(10 ** 38), None), ("0x" + "f" * 40, None),
 ])
 def test_hex_to_decimal(spark, text, want):
     assert _one(spark, text, S.hex_to_decimal) == want

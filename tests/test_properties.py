@@ -77,6 +77,6 @@ def test_hex_to_decimal_matches_python(spark, values):
         want = None
         if m:
             n = int(m.group(1), 16)
-            if len(m.group(1).lstrip("0")) <= 31:
+            if n < 10 ** 38:
                 want = n
         assert (None if got[i] is None else int(got[i])) == want, v
