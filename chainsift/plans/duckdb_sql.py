@@ -109,13 +109,15 @@ LEFT JOIN labels l ON d.to_address = l.address
 """
 
 WALLET_ACTIVITY_CHANGE = _W + """
-SELECT p.to_address, l.name, p.n AS total_active_wallets_pp, c.n AS total_active_wallets_cp,
-       c.n - p.n AS delta
-FROM (SELECT to_address, count(DISTINCT from_address) AS n FROM previous_period
-      WHERE from_address LIKE 'hx%' GROUP BY to_address) p
-JOIN (SELECT to_address, count(DISTINCT from_address) AS n FROM current_period
-      WHERE from_address LIKE 'hx%' GROUP BY to_address) c ON p.to_address = c.to_address
-LEFT JOIN labels l ON p.to_address = l.address
+SELECT a.to_address, l.name, a.total_active_wallets_pp, a.total_active_wallets_cp,
+       a.total_active_wallets_cp - a.total_active_wallets_pp AS delta
+FROM (SELECT to_address,
+             len(list_distinct(list(from_address) FILTER (NOT recent))) AS total_active_wallets_pp,
+             len(list_distinct(list(from_address) FILTER (recent))) AS total_active_wallets_cp
+      FROM (SELECT to_address, from_address, true AS recent FROM current_period
+            UNION ALL SELECT to_address, from_address, false FROM previous_period)
+      WHERE to_address IS NOT NULL GROUP BY to_address HAVING bool_or(recent) AND NOT bool_and(recent)) a
+LEFT JOIN labels l ON a.to_address = l.address
 """
 
 ADDRESS_LABELS = _W + "SELECT address, name FROM labels"
@@ -605,7 +607,7 @@ PUBLISH_REPORT_CSV = _W + ", " + _DEST_LINES + "SELECT line_no, line FROM dest_l
 
 NIGHTLY_REPORTS = _W + ", " + _DEST_LINES + f"""
 , wallet AS ({TX_PER_WALLET[TX_PER_WALLET.index("SELECT total_tx"):]}),
-change AS ({WALLET_ACTIVITY_CHANGE[WALLET_ACTIVITY_CHANGE.index("SELECT p.to_address"):]})
+change AS ({WALLET_ACTIVITY_CHANGE[WALLET_ACTIVITY_CHANGE.index("SELECT a.to_address"):]})
 SELECT 'tx_per_destination' AS report, line_no, line FROM dest_lines
 UNION ALL
 SELECT 'tx_per_wallet', 1, {_q("total_tx")} || ',' || {_q("total_active_wallets")} || ','

@@ -67,7 +67,7 @@ def refresh_views(spark: SparkSession, raw_txs: DataFrame, root: str,
      # Range partitioning keeps each task's rows within few dates while a
      # busy date still spreads over several tasks.
      .repartitionByRange("tx_date", "from_address")
-     .write.mode("overwrite").partitionBy("tx_date").parquet(reduced_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tx_date").parquet(reduced_path))
     stored = spark.read.parquet(reduced_path)
     views = {}
     for name, (first, last) in {"current_period": (30, 0), "previous_period": (60, 31)}.items():
@@ -77,7 +77,7 @@ def refresh_views(spark: SparkSession, raw_txs: DataFrame, root: str,
         period = in_period(stored.where(F.col("tx_date").between(lo_day, hi_day)),
                            as_of, first, last)
         path = f"{root}/{name}"
-        period.write.mode("overwrite").partitionBy("tx_date").parquet(path)
+        period.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tx_date").parquet(path)
         views[name] = path
     counts = [spark.read.parquet(reduced_path).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit("reduced_trans").alias("view"), "row_count")]
