@@ -8,8 +8,9 @@ Candidates come from the pigeonring principle.  Lay the fingerprint's
 ``SEGMENTS`` segments on a ring: if two fingerprints differ in at most d bits,
 some segment starts a chain in which the first l segments together differ in
 at most ``l * d / SEGMENTS`` bits, for every l.  The chain's first segments
-must therefore agree exactly; they are the join key.  The longer chains are
-tested next, and only survivors get the full Hamming check.
+must therefore agree exactly, and the next ones may hold one difference, so
+one half of them agrees too: both together are the join key.  The longer chains
+are tested next, and only survivors get the full Hamming check.
 
 Edge cases: a null or blank text has fingerprint 0 and is linked like any
 other; a text shorter than one shingle is hashed whole; repeated rows and
@@ -31,7 +32,7 @@ from chainsift.session import ensure_checkpoint_dir
 
 SEED = 42
 BITS = 64
-SEGMENTS = 16
+SEGMENTS = 8
 SEGMENT_BITS = BITS // SEGMENTS
 # Shingles whose bits are counted at once: bounds memory on very long texts.
 CHUNK = 1 << 15
@@ -114,33 +115,39 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     if not 0 <= max_distance < SEGMENTS:
         raise ValueError(f"max_distance must lie between 0 and {SEGMENTS - 1}")
     budgets = chain_budgets(max_distance)
-    exact = budgets[0][0]
+    # The chain's first ``exact`` bits agree; up to bit ``wide`` one may differ,
+    # before or after ``middle``.
+    exact, wide = budgets[0][0], budgets[min(1, len(budgets) - 1)][0]
+    middle = (exact + wide) // 2
+    near_half = ~(((1 << (middle - exact)) - 1) << (wide - middle))
     value = F.col("fingerprint")
     chains = []
     for start in range(0, BITS, SEGMENT_BITS):
         ring = value if start == 0 else F.shiftleft(value, start).bitwiseOR(
             F.shiftrightunsigned(value, BITS - start))
-        chains.append(F.struct(F.lit(start).alias("start"), ring.alias("ring")))
-    keyed = (prints.select(F.explode(F.array(*chains)).alias("c"))
-             .select("c.start", "c.ring",
-                     F.shiftrightunsigned("c.ring", BITS - exact).alias("head")))
-    sizes = (keyed.groupBy("start", "head").agg(F.count(F.lit(1)).alias("n"))
+        for half, head in enumerate((
+                F.shiftrightunsigned(ring, BITS - middle),
+                F.shiftrightunsigned(ring, BITS - wide).bitwiseAND(F.lit(near_half)))):
+            chains.append(F.struct(F.lit(2 * start + half).alias("chain"), head.alias("head"),
+                                   ring.alias("ring")))
+    keyed = prints.select(F.explode(F.array(*chains)).alias("c")).select("c.*")
+    sizes = (keyed.groupBy("chain", "head").agg(F.count(F.lit(1)).alias("n"))
              .where("n > 1")
-             .select("start", "head", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+             .select("chain", "head", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64("ring"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    buckets = (keyed.join(sizes, ["start", "head"])
-               .select("start", "head", "ring", own.alias("own"), other.alias("other"))
-               .groupBy("start", "head", F.least("own", "other").alias("low"),
+    buckets = (keyed.join(sizes, ["chain", "head"])
+               .select("chain", "head", "ring", own.alias("own"), other.alias("other"))
+               .groupBy("chain", "head", F.least("own", "other").alias("low"),
                         F.greatest("own", "other").alias("high"))
                .agg(F.collect_list("ring").alias("rings"))
                .where(F.size("rings") > 1))
 
     @F.pandas_udf("array<struct<src:long,dst:long>>")
     def connect(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for starts, rings in batches:
+        for chains, rings in batches:
             out = []
-            for start, members in zip(starts, rings):
+            for start, members in zip(chains // 2, rings):
                 ring = np.asarray(members, np.int64).view(np.uint64)
                 pairs = spanning_links(ring, budgets)
                 turn, back = np.uint64(start), np.uint64((BITS - start) % BITS)
@@ -148,7 +155,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 3) -> DataFrame:
                 out.append([{"src": int(whole[a]), "dst": int(whole[b])} for a, b in pairs])
             yield pd.Series(out)
 
-    return (buckets.select(F.explode(connect("start", "rings")).alias("link"))
+    return (buckets.select(F.explode(connect("chain", "rings")).alias("link"))
             .select("link.src", "link.dst").distinct())
 
 
@@ -161,7 +168,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     prints = docs.select(F.col(key).alias("id"),
                          fingerprint(F.col(text), shingle_words).alias("fingerprint")).checkpoint()
     firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    groups = connected_components(fingerprint_links(firsts.select("fingerprint"), max_distance))
+    links = fingerprint_links(firsts.select("fingerprint"), max_distance).checkpoint()
+    groups = connected_components(links)
     rooted = (firsts.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
               .withColumn("root", F.coalesce("component", "fingerprint")))
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
