@@ -6,12 +6,8 @@ beside this one hold the operators and their general interfaces.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,18 +77,8 @@ def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None)
     decoded from them."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     spec = spark.sparkContext.broadcast(tokens.read_vocabulary(path))
-
-    @F.pandas_udf("string")
-    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for arrays in batches:
-            yield pd.Series([hashlib.sha256(np.asarray(a, "<u4").tobytes()).hexdigest()
-                             for a in arrays], dtype=object)
-
-    encoded = table(spark, root, "documents").select(
-        "doc_id", tokens.encode(F.col("text"), spec).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          digest("ids").alias("ids_sha256"),
-                          F.sha2(tokens.decode(F.col("ids"), spec), 256).alias("decoded_sha256"))
+    return (table(spark, root, "documents").select("doc_id", tokens.round_trip(F.col("text"), spec).alias("t"))
+            .select("doc_id", "t.*"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
