@@ -59,7 +59,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     out = held_out("doc_id", 3, 1)
     labels = table(spark, root, "labels").where(~out).select("doc_id", "quality")
-    model = quality.fit_quality(docs.join(labels, "doc_id"))
+    model = quality.fit_quality(quality.labelled_sample(docs, labels, "doc_id"))
     return (docs.select("doc_id", out.alias("held_out"),
                         quality.quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

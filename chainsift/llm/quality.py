@@ -129,6 +129,25 @@ def fit(texts: list[np.ndarray], y: np.ndarray) -> AttentionModel:
     return model
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str = "text",
+                    label: str = "quality", sample: int = SAMPLE) -> DataFrame:
+    """(text, label) of the documents that :func:`fit_quality` would choose.
+
+    Documents meet their labels by key, hash and size alone.  Only the at most
+    ``sample`` chosen keys are broadcast to fetch texts, so no text is shuffled.
+    Rows that repeat a chosen key and text all come back.
+    """
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"),
+                        F.xxhash64(text).alias("hash"))
+    marks = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"),
+                                                         F.col(label).alias("label"))
+    chosen = (texts.where(F.octet_length(F.coalesce("text", F.lit(""))) <= SAMPLE_BYTES)
+              .select("key", "hash").join(marks, "key")
+              .orderBy("hash", "label", "key").limit(sample).distinct())
+    return texts.join(F.broadcast(chosen), ["key", "hash"]).select(
+        F.col("text").alias(text), F.col("label").alias(label))
+
+
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
                 sample: int = SAMPLE) -> AttentionModel | float:
     """Fit on at most ``sample`` rows of ``labelled``, chosen by a hash of the

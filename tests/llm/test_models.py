@@ -67,6 +67,16 @@ def test_quality_gradients():
             assert abs((high - low) / 2e-6 - gradient[at]) < 1e-5
 
 
+def test_labelled_sample_fetches_the_chosen_texts(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "c"), (None, "d"), (4, "e")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0), (3, None), (None, 1), (4, 7)],
+                                   "doc_id long, quality int")
+    rows = quality.labelled_sample(docs, labels, "doc_id").collect()
+    assert sorted(map(tuple, rows), key=str) == [("a", 1), ("a", 1), (None, 0)]
+    assert quality.labelled_sample(docs.limit(0), labels, "doc_id").count() == 0
+
+
 def test_quality_edges(spark, docs):
     labelled = docs.select("text", F.lit(1).alias("quality"))
     assert quality.fit_quality(labelled) == 1.0
