@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions.scalar import blank_to_null, decimal_text, hex_epoch
+from chainsift.functions.scalar import blank_to_null, decimal_text, hex_epoch, truncate_utf8
 from chainsift.schemas import TX_RAW_COLUMNS, TX_TEXT_COLUMNS, TX_TYPED
 
 # Order in which broken columns are named: the table's column order.
@@ -170,3 +170,14 @@ def rejected_receipts(raw: DataFrame) -> DataFrame:
     _, bad = _receipt_rules()
     return (raw.where(~_passes(bad))
             .select(*raw.columns, _reasons(bad, RECEIPT_RULE_ORDER).alias("reasons")))
+
+
+def loadable_text(df: DataFrame) -> DataFrame:
+    """Blank text becomes NULL, and text too long for a loaded column is cut."""
+    return df.select(*[truncate_utf8(blank_to_null(n)).alias(n) if t == "string" else F.col(n)
+                       for n, t in df.dtypes])
+
+
+def lacks_any(columns) -> Column:
+    """True where a column that a loaded row needs is NULL."""
+    return F.greatest(*[F.col(c).isNull() for c in columns])

@@ -25,7 +25,7 @@ from chainsift.plans import catalog as CAT
 from chainsift.plans import loads as LD
 from chainsift.plans import reports as R
 from chainsift.plans import views as V
-from chainsift.schemas import EXPORT_TABLES, TEXT_COLUMN_BYTES
+from chainsift.schemas import EXPORT_TABLES, REQUIRED, TEXT_COLUMN_BYTES
 from chainsift.session import run_dir, use_utc
 from chainsift.sources import export_files as X
 from chainsift.sources.tables import read_table, scan_date
@@ -474,6 +474,42 @@ def load_transactions_replace_by_block(spark, root):
     return LD.read_loaded(spark, table)
 
 
+def _merge_reexport(spark, root, name, reexport, layout):
+    """Load table ``name``, then merge its re-export by block.  Rows without a
+    required value, and receipts with unreadable ones, go to quarantine."""
+    base = run_dir(spark, "merge")
+    table = f"{base}/{name}"
+
+    def accepted(source):
+        raw = _tables(spark, root, source)
+        if name == "tx_receipts":
+            C.rejected_receipts(raw).write.parquet(f"{base}/quarantine/{source}/unreadable")
+            raw = C.clean_receipts(raw)
+        rows = C.loadable_text(raw)
+        lacking = C.lacks_any(REQUIRED[name])
+        rows.where(lacking).write.parquet(f"{base}/quarantine/{source}/incomplete")
+        return rows.where(~lacking)
+
+    LD.reload_full(accepted(name), table, layout)
+    LD.replace_by_block(spark, table, accepted(reexport), f"{base}/staging", layout)
+    return LD.read_loaded(spark, table, layout)
+
+
+def load_blocks_replace_by_number(spark, root):
+    """Load all block headers, then replace every re-exported height."""
+    return _merge_reexport(spark, root, "chain_blocks", "block_reexport", LD.BLOCKS)
+
+
+def load_receipts_replace_by_block(spark, root):
+    """Load all receipts, then replace those of every re-exported block."""
+    return _merge_reexport(spark, root, "tx_receipts", "receipt_reexport", LD.RECEIPTS)
+
+
+def load_logs_replace_by_block(spark, root):
+    """Load all event logs, then replace those of every re-exported block."""
+    return _merge_reexport(spark, root, "event_logs", "log_reexport", LD.LOGS)
+
+
 def load_transactions_append(spark, root):
     """Key-checked daily appends into an empty table; refused dates and
     their conflicting hashes are written beside it."""
