@@ -197,3 +197,16 @@ def sender_nonce_gaps(txs: DataFrame) -> DataFrame:
         "from_address", F.lit("reused").alias("issue"), "nonce",
         F.lit(None).cast("string").alias("next_nonce"), "row_count", "hash_count")
     return skipped.unionByName(reused)
+
+
+def load_totals(table: DataFrame, name: str, block: str) -> DataFrame:
+    """Control totals of a loaded table per block_date: rows, distinct blocks,
+    NULL texts and the bytes of all other texts."""
+    texts = [c for c, t in table.dtypes if t == "string"]
+    return (table.groupBy("block_date").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct(block).alias("blocks"),
+        F.sum(sum(F.col(c).isNull().cast("bigint") for c in texts)).alias("null_texts"),
+        F.sum(sum(F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c in texts))
+        .alias("text_bytes"))
+        .select(F.lit(name).alias("table_name"), "block_date", "row_count", "blocks",
+                "null_texts", "text_bytes"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.scalar import blank_to_null, decimal_text, hex_epoch, truncate_utf8
-from chainsift.schemas import TX_RAW_COLUMNS, TX_TEXT_COLUMNS, TX_TYPED
+from chainsift.schemas import REQUIRED, TX_RAW_COLUMNS, TX_TEXT_COLUMNS, TX_TYPED
 
 # Order in which broken columns are named: the table's column order.
 TX_RULE_ORDER = ["value", "step_limit", "timestamp", "nid", "nonce", "hash",
@@ -104,10 +104,11 @@ def validate_transactions(raw: DataFrame, blanks_as_null: bool = False,
 
 
 def clean_transactions(raw: DataFrame, blanks_as_null: bool = False,
-                       bare: str = "hex") -> DataFrame:
-    """Rows that pass every rule, with the declared types; repeats stay."""
+                       bare: str = "hex", carry=()) -> DataFrame:
+    """Rows that pass every rule, with the declared types; repeats stay.
+    Columns named in ``carry`` are kept as they are."""
     typed, bad = _transaction_rules(bare)
-    return raw.where(_passes(bad)).select(*_typed_transaction_columns(typed, blanks_as_null))
+    return raw.where(_passes(bad)).select(*_typed_transaction_columns(typed, blanks_as_null), *carry)
 
 
 def rejected_transactions(raw: DataFrame, bare: str = "hex") -> DataFrame:
@@ -159,11 +160,12 @@ def validate_receipts(raw: DataFrame) -> DataFrame:
     return raw.select(*cols, _reasons(bad, RECEIPT_RULE_ORDER).alias("reasons"))
 
 
-def clean_receipts(raw: DataFrame) -> DataFrame:
-    """Receipts with exact decimal step amounts and status '1', '0' or NULL."""
+def clean_receipts(raw: DataFrame, carry=()) -> DataFrame:
+    """Receipts with exact decimal step amounts and status '1', '0' or NULL.
+    Columns named in ``carry`` are kept as they are."""
     typed, bad = _receipt_rules()
     cols = [(typed[n] if n in typed else F.col(n)).alias(n) for n in RECEIPT_OUTPUT]
-    return raw.where(_passes(bad)).select(*cols)
+    return raw.where(_passes(bad)).select(*cols, *carry)
 
 
 def rejected_receipts(raw: DataFrame) -> DataFrame:
@@ -181,3 +183,24 @@ def loadable_text(df: DataFrame) -> DataFrame:
 def lacks_any(columns) -> Column:
     """True where a column that a loaded row needs is NULL."""
     return F.greatest(*[F.col(c).isNull() for c in columns])
+
+
+def loadable_rows(raw: DataFrame, table: str, carry=()) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Rows of an export of ``table`` that may be loaded, and those left out.
+
+    Transactions and receipts are typed first; blank text becomes NULL and
+    long text is cut.  Left out are ``unreadable`` rows, whose values break a
+    rule, and ``incomplete`` ones, which then lack a required value.
+    """
+    left_out = {}
+    rows = raw
+    if table == "chain_txs":
+        left_out["unreadable"] = rejected_transactions(raw)
+        rows = clean_transactions(raw, carry=carry)
+    elif table == "tx_receipts":
+        left_out["unreadable"] = rejected_receipts(raw)
+        rows = clean_receipts(raw, carry)
+    rows = loadable_text(rows)
+    lacking = lacks_any(REQUIRED[table])
+    left_out["incomplete"] = rows.where(lacking)
+    return rows.where(~lacking), left_out

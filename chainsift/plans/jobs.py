@@ -25,7 +25,7 @@ from chainsift.plans import catalog as CAT
 from chainsift.plans import loads as LD
 from chainsift.plans import reports as R
 from chainsift.plans import views as V
-from chainsift.schemas import EXPORT_TABLES, REQUIRED, TEXT_COLUMN_BYTES
+from chainsift.schemas import EXPORT_TABLES, TEXT_COLUMN_BYTES
 from chainsift.session import run_dir, use_utc
 from chainsift.sources import export_files as X
 from chainsift.sources.tables import read_table, scan_date
@@ -481,14 +481,10 @@ def _merge_reexport(spark, root, name, reexport, layout):
     table = f"{base}/{name}"
 
     def accepted(source):
-        raw = _tables(spark, root, source)
-        if name == "tx_receipts":
-            C.rejected_receipts(raw).write.parquet(f"{base}/quarantine/{source}/unreadable")
-            raw = C.clean_receipts(raw)
-        rows = C.loadable_text(raw)
-        lacking = C.lacks_any(REQUIRED[name])
-        rows.where(lacking).write.parquet(f"{base}/quarantine/{source}/incomplete")
-        return rows.where(~lacking)
+        rows, left_out = C.loadable_rows(_tables(spark, root, source), name)
+        for reason, rejected in left_out.items():
+            rejected.write.parquet(f"{base}/quarantine/{source}/{reason}")
+        return rows
 
     LD.reload_full(accepted(name), table, layout)
     LD.replace_by_block(spark, table, accepted(reexport), f"{base}/staging", layout)

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from chainsift.operators import checks as K
 from chainsift.operators.clean import clean_transactions
 from chainsift.plans import loads as LD
@@ -42,6 +44,27 @@ def test_replace_by_block_laws(spark, tmp_path):
     assert _table(spark, table) == [("c", 2, "2024-01-01"), ("d", 1, "2024-01-01")]
 
 
+def test_interrupted_merge_is_finished_from_its_stored_content(spark, tmp_path, monkeypatch):
+    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    LD.reload_full(_df(spark, [_row("a", 1, D1), _row("c", 2, D1), _row("e", 3, D2)]), table)
+    batch = _df(spark, [_row("d", 1, D3)])
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(LD, "clustered", stop)
+        with pytest.raises(KeyboardInterrupt):
+            LD.replace_by_block(spark, table, batch, staging, run="7")
+    # The stop is made to have emptied a date that the merge was rewriting.
+    _df(spark, []).drop("block_date").coalesce(1).write.mode("overwrite").parquet(
+        f"{table}/block_date={D1}")
+    for _ in range(2):
+        assert LD.replace_by_block(spark, table, batch, staging, run="7") == [D1, D3]
+        assert _table(spark, table) == [("c", 2, "2024-01-01"), ("d", 1, "2024-01-03"),
+                                        ("e", 3, "2024-01-02")]
+
+
 def test_block_moving_to_another_date_empties_the_old_one(spark, tmp_path):
     table, staging = str(tmp_path / "t"), str(tmp_path / "s")
     LD.reload_full(_df(spark, [_row("a", 1, D1), _row("c", 2, D2)]), table)
