@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chainsift.functions.scalar import exact_sum, is_wallet
+from chainsift.operators.dedup import distinct_rows
 from chainsift.session import bounded_broadcast
 
 SUCCESS = ("1", "0x1")
@@ -292,3 +293,55 @@ def contract_deployments_daily(txs: DataFrame, clean_receipts: DataFrame) -> Dat
                  .alias("deployers"),
                  F.count_distinct(F.when(F.col("status") == "0", F.col("score_address")))
                  .alias("failed_deploys")))
+
+
+def wallet_daily_balances(txs: DataFrame, receipts: DataFrame, fees: DataFrame) -> DataFrame:
+    """Per wallet and export date with movement: amounts received and sent by
+    successful transactions, fees paid, and the balance up to that date.
+
+    ``txs`` has one row per hash; ``fees`` comes from ``fees_by_sender_daily``.
+    Days are summed first, so a wallet's running total sees one row a day.
+    """
+    moved = successful(txs, receipts)
+    zero = F.lit(0).cast("decimal(38,0)")
+    entries = (moved.select(F.col("to_address").alias("address"), "block_date",
+                            F.col("value").alias("received"), zero.alias("sent"), zero.alias("fees"))
+               .unionByName(moved.select(F.col("from_address").alias("address"), "block_date",
+                                         zero.alias("received"), F.col("value").alias("sent"),
+                                         zero.alias("fees")))
+               .unionByName(fees.where("total_fee > 0").select(
+                   F.col("from_address").alias("address"), "block_date", zero.alias("received"),
+                   zero.alias("sent"), F.col("total_fee").alias("fees"))))
+    days = (entries.where(is_wallet("address")).groupBy("address", "block_date")
+            .agg(*[F.sum(c).cast("decimal(38,0)").alias(c) for c in ("received", "sent", "fees")]))
+    so_far = Window.partitionBy("address").orderBy("block_date")
+    change = (F.col("received") - F.col("sent") - F.col("fees")).cast("decimal(38,0)")
+    return days.withColumn("balance", F.sum(change).over(so_far).cast("decimal(38,0)"))
+
+
+def enriched_transactions(txs: DataFrame, block_times: DataFrame, clean_receipts: DataFrame,
+                          logs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Transactions (one per hash) with block time, outcome, steps, events and
+    the names of both ends.
+
+    Everything joined has one row per key first, so no transaction is repeated
+    or dropped.  Of several names of an address the first one counts.
+    """
+    times = block_times.groupBy("number").agg(
+        F.timestamp_seconds(F.min("seconds")).alias("block_time")).withColumnRenamed(
+        "number", "block_number")
+    outcomes = (clean_receipts.groupBy(F.col("transaction_hash").alias("hash"), "block_number")
+                .agg(F.min("status").alias("status"), F.max("step_used").alias("step_used")))
+    events = (distinct_rows(logs).groupBy(F.col("transaction_hash").alias("hash"), "block_number")
+              .agg(F.count(F.lit(1)).alias("events")))
+    names = labels.where("name IS NOT NULL").groupBy("address").agg(F.min("name").alias("name"))
+    out = (txs.join(times, "block_number", "left")
+           .join(outcomes, ["hash", "block_number"], "left")
+           .join(events, ["hash", "block_number"], "left"))
+    for end in ("from", "to"):
+        out = out.join(bounded_broadcast(names.select(F.col("address").alias(f"{end}_address"),
+                                                      F.col("name").alias(f"{end}_name"))),
+                       f"{end}_address", "left")
+    return out.select("hash", "block_number", "block_time", "from_address", "from_name",
+                      "to_address", "to_name", "value", "status", "step_used",
+                      F.coalesce("events", F.lit(0).cast("bigint")).alias("events"))

@@ -210,3 +210,38 @@ def load_totals(table: DataFrame, name: str, block: str) -> DataFrame:
         .alias("text_bytes"))
         .select(F.lit(name).alias("table_name"), "block_date", "row_count", "blocks",
                 "null_texts", "text_bytes"))
+
+
+def reexport_differences(loaded: DataFrame, again: DataFrame, name: str, block: str,
+                         item: dict[str, str | None]) -> DataFrame:
+    """What a re-export adds, removes or changes within the blocks it holds.
+
+    ``item`` maps the output columns hash and log_index to the columns that,
+    with the block number, name one item of the table (None: not part of it).
+    Exact repeated rows count once; two sets of rows are compared as wholes.
+    """
+    heights = again.where(F.col(block).isNotNull()).select(block).distinct()
+    columns = sorted(again.columns)
+    keys = [block] + [c for c in item.values() if c]
+    # One row per distinct row of either export, marked with where it occurs.
+    rows = (loaded.join(heights, block, "left_semi").withColumn("_new", F.lit(False))
+            .unionByName(again.where(F.col(block).isNotNull()).withColumn("_new", F.lit(True)))
+            .groupBy(*columns).agg(F.bool_or("_new").alias("_new"),
+                                   F.bool_or(~F.col("_new")).alias("_old")))
+
+    def values(column: str, side: str):  # a struct keeps NULL in the set
+        return F.array_sort(F.collect_set(F.when(F.col(side), F.struct(column))))
+
+    compared = [c for c in columns if c not in keys]
+    items = rows.groupBy(*keys).agg(
+        F.bool_or("_old").alias("_had"), F.bool_or("_new").alias("_has"),
+        F.bool_and(F.col("_old") & F.col("_new")).alias("_same"),
+        F.array_compact(F.array(*[F.when(values(c, "_old") != values(c, "_new"), F.lit(c))
+                                  for c in compared])).alias("_columns"))
+    change = (F.when(~F.col("_had"), "added").when(~F.col("_has"), "removed").otherwise("changed"))
+    types = {"hash": "string", "log_index": "bigint"}
+    return items.where(~F.col("_same")).select(
+        F.lit(name).alias("table_name"), F.col(block).alias("block_number"),
+        *[(F.col(c) if c else F.lit(None)).cast(types[out]).alias(out) for out, c in item.items()],
+        change.alias("change"),
+        F.when(change == "changed", F.col("_columns")).alias("changed_columns"))

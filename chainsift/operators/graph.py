@@ -133,3 +133,27 @@ def wallet_rank(txs: DataFrame, **kw) -> DataFrame:
     """PageRank of wallets over transfer counts: address, rank."""
     r = pagerank(wallet_edges(txs), **kw)
     return r.select(F.col("node").alias("address"), "rank")
+
+
+def hops_to_exchange(transfers: DataFrame, exchanges: DataFrame) -> DataFrame:
+    """Fewest transfers from each wallet to an exchange, and that exchange.
+
+    ``transfers`` has src and dst, ``exchanges`` address and exchange.  The
+    search walks transfers backwards, one length a round, until a round finds
+    no new wallet; of several exchanges at the same length the first by name
+    counts.  Every round is checkpointed.
+    """
+    ensure_checkpoint_dir(transfers.sparkSession)
+    links = transfers.select("src", "dst").distinct().checkpoint()
+    front = (exchanges.groupBy("address").agg(F.min("exchange").alias("exchange"))
+             .select("address", F.lit(0).alias("hops"), "exchange").checkpoint())
+    found = front
+    hops = 0
+    while not front.isEmpty():
+        hops += 1
+        front = (links.join(front.select(F.col("address").alias("dst"), "exchange"), "dst")
+                 .groupBy(F.col("src").alias("address")).agg(F.min("exchange").alias("exchange"))
+                 .join(found, "address", "left_anti")
+                 .select("address", F.lit(hops).alias("hops"), "exchange").checkpoint())
+        found = found.unionByName(front).checkpoint()
+    return found

@@ -6,9 +6,10 @@ its destination's failure rate on the training rows, shrunk toward the
 overall rate with a prior weight of 50 transactions: failures concentrate
 on a few contracts, and on the ledger exports the sender, called method,
 payload type and amounts add noise rather than signal (they lowered
-held-out AUC).  They remain available through ``features``.  Training rows
-see leave-one-out rates, so a row's own label never feeds its features;
-held-out rows see rates from all training rows.
+held-out AUC).  They remain available through ``features``.  All rows see
+rates from all training rows.  Leaving a row's own label out of its rate would
+give failed rows lower rates than their neighbours, which turns the fitted
+sign where failures are few; the prior weight keeps rare groups in check.
 
 Anomaly scores compare each wallet's behaviour with all wallets by robust
 z-scores (median and median absolute deviation, from Spark's approximate
@@ -88,14 +89,10 @@ def failure_risk(txs: DataFrame, receipts: DataFrame,
     for name, keys in _GROUPS.items():
         if name not in features:
             continue
-        stats = train.groupBy(*keys).agg(F.sum("label").alias(f"{name}_f"),
-                                         F.count(F.lit(1)).alias(f"{name}_n"))
-        data = data.join(stats, keys, "left")
-        f = F.coalesce(F.col(f"{name}_f"), F.lit(0)) - F.when(~F.col("holdout"), F.col("label")) \
-            .otherwise(0)
-        n = F.coalesce(F.col(f"{name}_n"), F.lit(0)) - F.when(~F.col("holdout"), 1).otherwise(0)
-        data = (data.withColumn(name, _logit((f + m * prior) / (n + m)))
-                .drop(f"{name}_f", f"{name}_n"))
+        stats = train.groupBy(*keys).agg(
+            _logit((F.sum("label") + m * prior) / (F.count(F.lit(1)) + m)).alias(name))
+        data = data.join(stats, keys, "left").withColumn(
+            name, F.coalesce(name, _logit(F.lit(prior))))
     cols = list(features)
     assembled = VectorAssembler(inputCols=cols, outputCol="features",
                                 handleInvalid="keep").transform(data.fillna(0.0, cols))

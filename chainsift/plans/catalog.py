@@ -31,6 +31,20 @@ def create_or_replace_view(spark: SparkSession, name: str, sql: str) -> bool:
     return existed
 
 
+def save_named_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Store ``df`` under ``path`` as table ``name`` of the catalog, replacing an
+    earlier table of that name; every session of the catalog finds it."""
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def create_or_replace_named_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Define a view in the catalog, for every session; ``sql`` may read named
+    tables and views, not those of one session."""
+    spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {sql}")
+    return spark.table(name)
+
+
 def write_database(df: DataFrame, url: str, table: str, mode: str = "append",
                    properties: dict | None = None, batch_size: int = 10000) -> None:
     """Deliver a table to an external SQL database over JDBC.

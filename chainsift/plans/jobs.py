@@ -8,10 +8,13 @@ write them under a fresh folder below the cluster's shared folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.functions.scalar import epoch_seconds, hex_epoch, truncate_utf8, utf8_bytes
+from chainsift.functions.scalar import (epoch_seconds, hex_epoch, is_wallet, truncate_utf8,
+                                         utf8_bytes)
 from chainsift.operators import activity as A
 from chainsift.operators import blocks as B
 from chainsift.operators import checks as K
@@ -588,6 +591,51 @@ def block_fullness_daily(spark, root):
     return B.block_fullness_daily(txs, C.clean_receipts(_tables(spark, root, "tx_receipts")))
 
 
+def wallet_daily_balances(spark, root):
+    """Balance of every wallet at the end of each day that changed it."""
+    txs = _by_hash(spark, root, "hash", "block_number", "block_date", "from_address", "to_address",
+                   "value")
+    return A.wallet_daily_balances(txs, _tables(spark, root, "tx_receipts"),
+                                   fees_by_sender_daily(spark, root))
+
+
+def enriched_transactions(spark, root):
+    """Transactions with outcome, events and names, saved as a named table and
+    read through a named view."""
+    txs = _by_hash(spark, root, "hash", "block_number", "from_address", "to_address", "value")
+    blocks, receipts, logs = _tables(spark, root, "chain_blocks", "tx_receipts", "event_logs")
+    CAT.save_named_table(
+        A.enriched_transactions(txs, B.block_times(blocks), C.clean_receipts(receipts), logs,
+                                _labels(spark, root)),
+        "enriched_transactions", run_dir(spark, "enriched"))
+    return CAT.create_or_replace_named_view(spark, "transaction_details",
+                                            "SELECT * FROM enriched_transactions")
+
+
+def hops_to_exchange(spark, root):
+    """Fewest transfers by which each wallet's money can reach an exchange."""
+    txs = _by_hash(spark, root, "hash", "block_number", "from_address", "to_address", "value")
+    receipts, exchanges = _tables(spark, root, "tx_receipts", "exchange_wallets")
+    transfers = (A.successful(txs, receipts)
+                 .where((F.col("value") > 0) & is_wallet("from_address") & is_wallet("to_address"))
+                 .select(F.col("from_address").alias("src"), F.col("to_address").alias("dst")))
+    return G.hops_to_exchange(transfers, exchanges.where(
+        is_wallet("address") & F.col("exchange").isNotNull()))
+
+
+def reexport_differences(spark, root):
+    """What the re-exports of all four tables would add, remove or change."""
+    parts = []
+    for name, source, again, block, tx, log in [
+            ("blocks", "chain_blocks", "block_reexport", "number", None, None),
+            ("transactions", "chain_txs", "tx_reexport", "block_number", "hash", None),
+            ("receipts", "tx_receipts", "receipt_reexport", "block_number", "transaction_hash", None),
+            ("logs", "event_logs", "log_reexport", "block_number", "transaction_hash", "log_index")]:
+        parts.append(K.reexport_differences(*_tables(spark, root, source, again), name, block,
+                                            {"hash": tx, "log_index": log}))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def token_balance_changes(spark, root):
     """Tokens received, sent and net per (token contract, holder)."""
     return E.token_balance_changes(_tables(spark, root, "event_logs"))

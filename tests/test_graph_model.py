@@ -108,7 +108,7 @@ def _auc(labels, scores):
     return (ranks[pos].sum() - n_pos * (n_pos + 1) / 2) / (n_pos * n_neg)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_failure_model_beats_baseline(spark, data_dir, scale):
     root = os.path.join(data_dir, scale)
     got = jobs.failure_risk_model(spark, root).collect()
