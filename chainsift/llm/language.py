@@ -48,6 +48,8 @@ def ngrams(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         triples = pairs[:-1] << 21 | points[2:]
         inner = points[1:-1] != 32  # a lone space, or one inside a triple, says nothing
         codes = np.concatenate([points[1:-1][inner], pairs, triples[inner]])
+        if not len(codes):  # a chunk without letters in a text that has some
+            continue
         codes.sort()
         first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
         yield codes[first], np.diff(np.append(first, len(codes)))

@@ -34,6 +34,14 @@ def test_language_edges(spark, docs):
     assert {r["lang_pred"] for r in none} == {"und"}
 
 
+def test_language_of_a_long_text_with_chunks_without_letters(spark):
+    words = "the wind and the river " * 10
+    texts = [words + "1 " * language.CHUNK + ".", "7" * language.CHUNK + words, words]
+    frame = spark.createDataFrame([(t, "en") for t in texts] + [("der Wind und der Fluss", "de")],
+                                  "text string, lang string")
+    assert [r["lang_pred"] for r in language.identify_languages(frame, frame).collect()] == ["en"] * 3 + ["de"]
+
+
 def test_quality_of_held_out_rows(spark, sf01):
     truth = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{sf01}/labels.parquet").collect()}
     rows = jobs.document_quality(spark, sf01).collect()
