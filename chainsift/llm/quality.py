@@ -131,7 +131,8 @@ def fit(texts: list[np.ndarray], y: np.ndarray) -> AttentionModel:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str = "text",
                     label: str = "quality", sample: int = SAMPLE) -> DataFrame:
-    """(text, label) of the documents that :func:`fit_quality` would choose.
+    """(text, label) of the documents that :func:`fit_quality` would choose:
+    each distinct text counts once a label, so copies can't fill the sample.
 
     Documents meet their labels by key, hash and size alone.  Only the at most
     ``sample`` chosen keys are broadcast to fetch texts, so no text is shuffled.
@@ -143,19 +144,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str = "t
                                                          F.col(label).alias("label"))
     chosen = (texts.where(F.octet_length(F.coalesce("text", F.lit(""))) <= SAMPLE_BYTES)
               .select("key", "hash").join(marks, "key")
-              .orderBy("hash", "label", "key").limit(sample).distinct())
+              .groupBy("hash", "label").agg(F.min("key").alias("key"))
+              .orderBy("hash", "label").limit(sample))
     return texts.join(F.broadcast(chosen), ["key", "hash"]).select(
         F.col("text").alias(text), F.col("label").alias(label))
 
 
 def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality",
                 sample: int = SAMPLE) -> AttentionModel | float:
-    """Fit on at most ``sample`` rows of ``labelled``, chosen by a hash of the
-    text.  Returns a constant score if there is nothing to tell apart."""
+    """Fit on at most ``sample`` distinct rows of ``labelled``, chosen by a hash
+    of the text.  Returns a constant score if there is nothing to tell apart."""
     chosen = (labelled.where(F.col(label).isin(0, 1))
               .where(F.octet_length(F.coalesce(F.col(text), F.lit(""))) <= SAMPLE_BYTES)
               .select(F.col(text).cast("binary").alias("text"), F.col(label).cast("int").alias("y"))
-              .orderBy(F.xxhash64("text"), "y").limit(sample))
+              .distinct().orderBy(F.xxhash64("text"), "y").limit(sample))
     texts, y = [], []
     for row in chosen.toLocalIterator():
         texts.append(passage_features(row["text"]))

@@ -85,6 +85,15 @@ def test_labelled_sample_fetches_the_chosen_texts(spark):
     assert quality.labelled_sample(docs.limit(0), labels, "doc_id").count() == 0
 
 
+def test_copies_do_not_fill_the_labelled_sample(spark):
+    texts = spark.range(300).select(F.concat(F.lit("text "), "id").alias("text"))
+    lowest, *others = [r["text"] for r in texts.orderBy(F.xxhash64("text")).collect()]
+    rows = [(i, lowest, 1) for i in range(150)] + [(150 + i, t, i % 2) for i, t in enumerate(others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    for labelled in (docs, quality.labelled_sample(docs.drop("quality"), docs.drop("text"), "doc_id", sample=50)):
+        assert isinstance(quality.fit_quality(labelled, sample=50), quality.AttentionModel)
+
+
 def test_quality_edges(spark, docs):
     labelled = docs.select("text", F.lit(1).alias("quality"))
     assert quality.fit_quality(labelled) == 1.0
