@@ -3,7 +3,9 @@
 The graph links every distinct vector to its nearest ones.  It starts from
 groups of vectors on the same side of random planes and improves by rounds of
 joins: whoever shares a neighbour is compared, since neighbours of neighbours
-are likely neighbours.  A query walks the graph greedily: from a few entry
+are likely neighbours.  The start thins out as a table grows, so the rounds go
+on until few links change; two vectors that met in an earlier round are not
+compared again.  A query walks the graph greedily: from a few entry
 points it keeps expanding the best vectors seen until none of them is new.
 
 Inner product is made a distance by one more coordinate that gives all vectors
@@ -29,14 +31,14 @@ from pyspark.sql import functions as F
 
 from chainsift.session import ensure_checkpoint_dir
 
-DEGREE = 20          # neighbours kept for a vector
+DEGREE = 40          # neighbours kept for a vector
 TREES = 20           # random partitions that the graph starts from
 LEAF = 2048          # vectors compared with each other in one of their parts
-ROUNDS = 4           # most rounds of descent
-SETTLED = 0.05       # descent ends when fewer than this share of links are new
+ROUNDS = 15          # most rounds of descent
+SETTLED = 0.02       # descent ends when fewer than this share of links are new
 ENTRIES = 256        # sampled entry points, sent to every task
 PER_PART = 8         # nearest vectors that a vector takes from one part
-BEAM = 48            # best vectors a query remembers
+BEAM = 128           # best vectors a query remembers
 WIDTH = 24           # vectors a query expands in one round
 STEPS = 30           # most rounds of a search
 SEED = 7
@@ -83,34 +85,36 @@ def pack(longest: float, asked: bool = False):
 
 def compare(group: DataFrame, degree: int) -> DataFrame:
     """Links (id, other, score) between the members of each row's arrays
-    ``ids``, ``packed`` and ``least``: each member's best ``degree`` others
-    that score above what it needs."""
-    @F.pandas_udf("array<struct<id:long,other:long,score:float>>")
-    def links(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for all_ids, all_packed, all_least in batches:
+    ``ids``, ``packed``, ``least`` and ``fresh``: each member's best ``degree``
+    others that score above what it needs.  Of two members one must be fresh."""
+    @F.pandas_udf("id array<long>, other array<long>, score array<float>")
+    def links(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for columns in batches:
             out = []
-            for ids, packed, least in zip(all_ids, all_packed, all_least):
-                x = matrix(packed)
+            for ids, packed, least, fresh in zip(*columns):
+                x, known = matrix(packed), np.flatnonzero(~np.asarray(fresh, bool))
                 scores = x @ x.T
                 np.fill_diagonal(scores, -np.inf)
+                scores[np.ix_(known, known)] = -np.inf
                 if len(ids) > degree:
                     cut = np.partition(scores, len(ids) - degree, axis=1)[:, len(ids) - degree]
                     scores[scores < cut[:, None]] = -np.inf
                 a, b = np.nonzero(scores > np.asarray(least, np.float32)[:, None])
-                out.append([{"id": i, "other": j, "score": s} for i, j, s in zip(
-                    ids[a].tolist(), ids[b].tolist(), scores[a, b].tolist())])
-            yield pd.Series(out)
+                out.append((ids[a], ids[b], scores[a, b]))
+            yield pd.DataFrame(out, columns=["id", "other", "score"])
 
-    return (group.where(F.size("ids") > 1)
-            .select(F.explode(links("ids", "packed", "least")).alias("l")).select("l.*"))
+    return (group.where((F.size("ids") > 1) & F.exists("fresh", lambda f: f))
+            .select(links("ids", "packed", "least", "fresh").alias("l"))
+            .select(F.explode(F.arrays_zip("l.id", "l.other", "l.score")).alias("l"))
+            .select("l.*").toDF("id", "other", "score"))
 
 
 def gathered(members: DataFrame, *keys: str) -> DataFrame:
     """One row per group with the arrays that :func:`compare` reads."""
     return (members.groupBy(*keys)
-            .agg(F.collect_list(F.struct("id", "packed", "least")).alias("m"))
+            .agg(F.collect_list(F.struct("id", "packed", "least", "fresh")).alias("m"))
             .select(F.col("m.id").alias("ids"), F.col("m.packed").alias("packed"),
-                    F.col("m.least").alias("least")))
+                    F.col("m.least").alias("least"), F.col("m.fresh").alias("fresh")))
 
 
 def first_links(nodes: DataFrame, count: int, dims: int, degree: int) -> DataFrame:
@@ -133,6 +137,7 @@ def first_links(nodes: DataFrame, count: int, dims: int, degree: int) -> DataFra
                .select("tree", "part", F.ceil(F.col("count") / LEAF).alias("deals")))
     dealt = placed.join(crowded, ["tree", "part"], "left").withColumn(
         "deal", F.coalesce(F.pmod(F.xxhash64("id"), F.col("deals")), F.lit(0)))
+    dealt = dealt.withColumn("fresh", F.lit(True))
     return compare(gathered(dealt, "tree", "part", "deal"), degree if planes == 0 else PER_PART)
 
 
@@ -140,24 +145,24 @@ def neighbour_graph(nodes: DataFrame, count: int, dims: int, degree: int = DEGRE
     """(id, other, score): each node's nearest nodes by NN-descent.
     ``nodes`` has (id, packed), ``count`` rows of ``dims`` + 1 coordinates."""
     order = [F.desc("score"), "other"]
-    graph = best(first_links(nodes, count, dims, degree).distinct(), "id", degree, order).checkpoint()
+    graph = (best(first_links(nodes, count, dims, degree).distinct(), "id", degree, order)
+             .withColumn("fresh", F.lit(True)).checkpoint())
     for _ in range(ROUNDS if count > LEAF else 0):
         # Who shares neighbour "at": its own neighbours, and those it is near to.
-        back = best(graph.select(F.col("other").alias("at"), "id", "score"), "at", degree,
+        back = best(graph.select(F.col("other").alias("at"), "id", "score", "fresh"), "at", degree,
                     [F.desc("score"), "id"])
-        around = (graph.select(F.col("id").alias("at"), F.col("other").alias("id"))
-                  .unionByName(back.select("at", "id")).distinct())
+        around = (graph.select(F.col("id").alias("at"), F.col("other").alias("id"), "fresh")
+                  .unionByName(back.select("at", "id", "fresh"))
+                  .groupBy("at", "id").agg(F.max("fresh").alias("fresh")))
         least = graph.groupBy("id").agg(F.when(F.count("*") >= degree, F.min("score"))
                                         .otherwise(float("-inf")).cast("float").alias("least"))
         met = compare(gathered(around.join(nodes.join(least, "id"), "id"), "at"), degree)
-        merged = (graph.withColumn("old", F.lit(1)).unionByName(met.withColumn("old", F.lit(0)))
-                  .groupBy("id", "other").agg(F.max("score").alias("score"), F.max("old").alias("old")))
-        better = best(merged, "id", degree, order).checkpoint()
-        fresh = better.where("old = 0").count()
-        graph = better.drop("old")
-        if fresh <= SETTLED * degree * count:
+        merged = (graph.withColumn("fresh", F.lit(False)).unionByName(met.withColumn("fresh", F.lit(True)))
+                  .groupBy("id", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh")))
+        graph = best(merged, "id", degree, order).checkpoint()
+        if graph.where("fresh").count() <= SETTLED * degree * count:
             break
-    return graph
+    return graph.drop("fresh")
 
 
 def walk(graph: DataFrame, nodes: DataFrame, queries: DataFrame, entries: pd.DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import json
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,6 +125,19 @@ def test_neighbours(spark, sf01):
     assert recall(found, vectors, 20) >= 0.95
 
 
+def test_neighbours_when_few_of_them_start_in_one_part(spark, monkeypatch):
+    """Small parts stand for a large table: the rounds of descent must find the rest."""
+    monkeypatch.setattr(neighbours, "LEAF", 8)
+    x = np.random.default_rng(5).normal(size=(8000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": x.tolist()}))
+    found = neighbours.nearest(frame, F.col("vec_id") % 40 == 0).toPandas().groupby("query_id")["vec_id"]
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    same = [len(set(ids) & set(np.argsort(-scores[q])[:20])) / 20 for q, ids in found]
+    assert len(same) == 200 and np.mean(same) >= 0.95, np.mean(same)
+
+
 def test_neighbours_of_odd_vectors(spark):
     rng = random.Random(1)
     vectors = {i: [rng.gauss(0, 1) * (1 + i % 3) for _ in range(4)] for i in range(9)}
