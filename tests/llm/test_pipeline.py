@@ -20,3 +20,13 @@ def test_stages_keep_the_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, sf001).dtypes == docs.dtypes, name
+
+
+def test_one_document_stays_of_every_group(spark):
+    """Ids that are missing or repeated, and rows that are, made up for the test."""
+    one, two, three = ("the river and the stone " * 9, "wind again in the morning " * 9, "blue green x 42 " * 9)
+    rows = [(None, one), (None, two), (None, two), (1, three), (1, three), (1, "a b c d e f"), (2, three)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted(
+        [(None, one), (None, two), (1, three), (1, "a b c d e f")], key=str)
