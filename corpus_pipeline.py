@@ -18,9 +18,12 @@ from chainsift.session import run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no recognisable language; name it where it is missing."""
+    """Drop documents without letters; name the language where it is missing.
+
+    With no language to learn from, documents stay and are named undetermined.
+    """
     found = language.identify_languages(docs, docs)
-    return (found.where(F.col("lang_pred") != language.UNDETERMINED)
+    return (found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
             .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
 
 

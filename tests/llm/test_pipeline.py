@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from chainsift.llm import jobs
 
@@ -22,6 +24,14 @@ def test_stages_keep_the_columns(spark, sf001):
         assert stage(spark, docs, sf001).dtypes == docs.dtypes, name
 
 
+def test_documents_stay_when_no_language_is_named(spark, docs):
+    unnamed = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.keep_known_languages(spark, unnamed, "").collect()
+    assert {r["doc_id"] for r in left} == {r["doc_id"] for r in docs.collect()
+                                           if any(map(str.isalpha, r["text"] or ""))}
+    assert {r["lang"] for r in left} == {"und"}
+
+
 def test_one_document_stays_of_every_group(spark):
     """Ids that are missing or repeated, and rows that are, made up for the test."""
     one, two, three = ("the river and the stone " * 9, "wind again in the morning " * 9, "blue green x 42 " * 9)
