@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.llm import (decontaminate, language, lines, neighbours, quality, sharding, simhash,
-                           substrings, tokens)
+from chainsift.llm import (decontaminate, language, lines, neighbours, quality, secrets, sharding,
+                           simhash, substrings, tokens)
 
 SHARDS = 40
 VOCABULARY = "byte_bpe_50k.json"
@@ -94,3 +94,18 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", "text")
     return lines.dedup_lines(docs).select("doc_id", "n_lines", "n_dropped",
                                           text_digest("text").alias("kept_sha256"))
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets in every document: counts by kind and where they stand."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    written = F.filter("spans", lambda s: s["kind"] != "bare")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+        count("hex").alias("n_hex"), F.sha2(secrets.listed(written), 256).alias("base_sha256"),
+        secrets.listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["copied"])).cast("long").alias("n_copied"))
