@@ -90,20 +90,20 @@ def backfill(spark: SparkSession, ranges: DataFrame, start, end, fetch_blocks,
              workers: int = 10, batch_size: int = 10) -> list:
     """Re-export the days from ``start`` to ``end`` and merge their
     transactions into ``table`` by block.  ``tables`` picks the table pairs
-    to export.  Returns the dates the merge rewrote."""
+    to export.  Returns the rows that the merge replaced and added."""
     lo, hi = F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date")
     days = ranges.where(F.col("block_day").between(lo, hi))
-    touched = []
+    merged = None
     if "blocks_and_transactions" in tables:
         paths = export_blocks_and_transactions(spark, days, fetch_blocks, block_providers,
                                                export_root, work, workers, batch_size)
         raw = read_exported_transactions(spark, paths["transactions"]).where(
             F.col("block_date").between(lo, hi))
         rejected_transactions(raw).write.mode("overwrite").parquet(f"{work}/quarantine")
-        touched = replace_by_block(spark, table, clean_transactions(raw), f"{work}/staging")
+        merged = replace_by_block(spark, table, clean_transactions(raw))
     if "receipts_and_logs" in tables:
         txs = read_exported_transactions(spark, f"{export_root}/transactions").where(
             F.col("block_date").between(lo, hi))
         export_receipts_and_logs(spark, txs.select("hash", "block_date"), fetch_receipts,
                                  receipt_providers, export_root, work, workers, batch_size)
-    return touched
+    return merged.changes["rows"] if merged else [0, 0]

@@ -28,7 +28,7 @@ from chainsift.plans import catalog as CAT
 from chainsift.plans import loads as LD
 from chainsift.plans import reports as R
 from chainsift.plans import views as V
-from chainsift.schemas import EXPORT_TABLES, TEXT_COLUMN_BYTES
+from chainsift.schemas import EXPORT_TABLES, KEYS, TEXT_COLUMN_BYTES
 from chainsift.session import run_dir, use_utc
 from chainsift.sources import export_files as X
 from chainsift.sources.tables import read_table, scan_date
@@ -463,7 +463,7 @@ def write_clustered_by_block(spark, root):
     base = run_dir(spark, "clustered")
     clean = C.clean_transactions(_tables(spark, root, "chain_txs"))
     LD.write_clustered(clean, f"{base}/transactions")
-    return LD.read_loaded(spark, f"{base}/transactions")
+    return spark.read.schema(clean.schema).parquet(f"{base}/transactions")
 
 
 def load_transactions_replace_by_block(spark, root):
@@ -473,7 +473,7 @@ def load_transactions_replace_by_block(spark, root):
     target_raw, batch_raw = _tables(spark, root, "chain_txs", "tx_reexport")
     LD.reload_full(_quarantined(spark, target_raw, base, "chain_txs"), table)
     batch = _quarantined(spark, batch_raw, base, "tx_reexport")
-    LD.replace_by_block(spark, table, batch, f"{base}/staging")
+    LD.replace_by_block(spark, table, batch)
     return LD.read_loaded(spark, table)
 
 
@@ -490,7 +490,7 @@ def _merge_reexport(spark, root, name, reexport, layout):
         return rows
 
     LD.reload_full(accepted(name), table, layout)
-    LD.replace_by_block(spark, table, accepted(reexport), f"{base}/staging", layout)
+    LD.replace_by_block(spark, table, accepted(reexport), layout)
     return LD.read_loaded(spark, table, layout)
 
 
@@ -515,7 +515,7 @@ def load_transactions_append(spark, root):
     base = run_dir(spark, "append")
     table = f"{base}/transactions"
     clean = _quarantined(spark, _tables(spark, root, "chain_txs"), base, "chain_txs")
-    refused = LD.append_by_date(spark, table, clean, f"{base}/staging")
+    _, refused = LD.append_files(spark, table, clean, KEYS["chain_txs"])
     refused.write.mode("overwrite").parquet(f"{base}/refused_dates")
     return LD.read_loaded(spark, table)
 

@@ -11,6 +11,7 @@ import pytest
 from chainsift.operators import checks as K
 from chainsift.operators.clean import clean_transactions
 from chainsift.plans import loads as LD
+from chainsift.plans import versions as V
 from chainsift.schemas import TX_TYPED
 from chainsift.sources.tables import read_table
 from tests.compare import normalise
@@ -33,44 +34,77 @@ def _table(spark, path):
 
 
 def test_replace_by_block_laws(spark, tmp_path):
-    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    table = str(tmp_path / "t")
     LD.reload_full(_df(spark, [_row("a", 1, D1), _row("b", 1, D1, 1), _row("c", 2, D1)]), table)
     batch = _df(spark, [_row("d", 1, D1)])
-    LD.replace_by_block(spark, table, batch, staging)
+    LD.replace_by_block(spark, table, batch)
     assert _table(spark, table) == [("c", 2, "2024-01-01"), ("d", 1, "2024-01-01")]
-    LD.replace_by_block(spark, table, batch, staging)
+    LD.replace_by_block(spark, table, batch)
     assert _table(spark, table) == [("c", 2, "2024-01-01"), ("d", 1, "2024-01-01")]
-    LD.replace_by_block(spark, table, _df(spark, []), staging)
+    LD.replace_by_block(spark, table, _df(spark, []))
     assert _table(spark, table) == [("c", 2, "2024-01-01"), ("d", 1, "2024-01-01")]
 
 
-def test_interrupted_merge_is_finished_from_its_stored_content(spark, tmp_path, monkeypatch):
-    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
-    LD.reload_full(_df(spark, [_row("a", 1, D1), _row("c", 2, D1), _row("e", 3, D2)]), table)
-    batch = _df(spark, [_row("d", 1, D3)])
+class Stop(Exception):
+    """Made up for the tests: the job ends here."""
 
-    def stop(*_):
-        raise KeyboardInterrupt
 
-    with monkeypatch.context() as m:
-        m.setattr(LD, "clustered", stop)
-        with pytest.raises(KeyboardInterrupt):
-            LD.replace_by_block(spark, table, batch, staging, run="7")
-    # The stop is made to have emptied a date that the merge was rewriting.
-    _df(spark, []).drop("block_date").coalesce(1).write.mode("overwrite").parquet(
-        f"{table}/block_date={D1}")
-    for _ in range(2):
-        assert LD.replace_by_block(spark, table, batch, staging, run="7") == [D1, D3]
-        assert _table(spark, table) == [("c", 2, "2024-01-01"), ("d", 1, "2024-01-03"),
-                                        ("e", 3, "2024-01-02")]
+def test_a_stop_anywhere_shows_the_old_table_or_the_new_one(spark, tmp_path, monkeypatch):
+    table = str(tmp_path / "t")
+    LD.reload_full(_df(spark, [_row("a", 1, D1), _row("c", 2, D2), _row("e", 3, D2)]), table)
+    old = _table(spark, table)
+    new = [("c", 2, "2024-01-02"), ("d", 1, "2024-01-03"), ("e", 3, "2024-01-02")]
+    batch = _df(spark, [_row("d", 1, D3)])
+
+    def stopping(module, name, before):
+        step = getattr(module, name)
+
+        def run(*args, **more):
+            if before:
+                raise Stop
+            step(*args, **more)
+            raise Stop
+        return run
+
+    # Before and after each step that writes; only publishing changes what readers see.
+    for name, before, seen in [("write_folders", True, old), ("write_folders", False, old),
+                               ("publish", True, old), ("publish", False, new)]:
+        with monkeypatch.context() as m:
+            m.setattr(V, name, stopping(V, name, before))
+            with pytest.raises(Stop):
+                LD.replace_by_block(spark, table, batch, feed=("f", 7))
+        assert _table(spark, table) == seen
+    number = V.version_of(spark, table).number
+    LD.replace_by_block(spark, table, batch, feed=("f", 7))  # replayed: merged already
+    assert V.version_of(spark, table).number == number
+    assert _table(spark, table) == new
+
+
+def test_versions_stay_readable_and_can_be_restored(spark, tmp_path):
+    path = str(tmp_path / "t")
+    blocks = spark.createDataFrame([(1, "b1", None, None, 1, None, None, None, None, D1)], LD.BLOCKS.schema)
+    LD.reload_tables(path, {"txs": (_df(spark, [_row("a", 1, D1), _row("b", 2, D1)]), LD.TRANSACTIONS),
+                            "blocks": (blocks, LD.BLOCKS)})
+    merged = LD.merge_by_block(spark, path, {"txs": (_df(spark, [_row("x", 1, D2)]), LD.TRANSACTIONS),
+                                             "blocks": (blocks.limit(0), LD.BLOCKS)})
+    assert merged.changes == {"txs": [1, 1], "blocks": [0, 0]}
+
+    def hashes(version=None):
+        return sorted(r.hash for r in LD.read_loaded(spark, path, table="txs", version=version).collect())
+
+    assert (hashes(), hashes(0)) == (["b", "x"], ["a", "b"])
+    V.restore(spark, path, 0)
+    assert (hashes(), hashes(1)) == (["a", "b"], ["b", "x"])
+    with pytest.raises(Exception, match="FileAlreadyExists|already exists"):
+        V.publish(spark, path, V.version_of(spark, path))
 
 
 def test_block_moving_to_another_date_empties_the_old_one(spark, tmp_path):
-    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    table = str(tmp_path / "t")
     LD.reload_full(_df(spark, [_row("a", 1, D1), _row("c", 2, D2)]), table)
-    LD.replace_by_block(spark, table, _df(spark, [_row("a", 1, D3)]), staging)
+    LD.replace_by_block(spark, table, _df(spark, [_row("a", 1, D3)]))
     assert _table(spark, table) == [("a", 1, "2024-01-03"), ("c", 2, "2024-01-02")]
-    assert LD.read_loaded(spark, table).where("block_date = date'2024-01-01'").count() == 0
+    assert sorted(map(V.date_of, V.version_of(spark, table).tables["rows"])) == [str(D2), str(D3)]
 
 
 def test_replace_by_block_matches_anti_join_on_real_exports(spark, data_dir, tmp_path):
@@ -79,14 +113,14 @@ def test_replace_by_block_matches_anti_join_on_real_exports(spark, data_dir, tmp
     batch = clean_transactions(read_table(spark, root, "tx_reexport"))
     table = str(tmp_path / "t")
     LD.reload_full(target, table)
-    LD.replace_by_block(spark, table, batch, str(tmp_path / "s"))
+    LD.replace_by_block(spark, table, batch)
     want = K.drop_replaced_blocks(target, batch).unionByName(batch)
     got = LD.read_loaded(spark, table)
     assert normalise(got.collect()) == normalise(want.select(*got.columns).collect())
 
 
 def test_append_refuses_repeats_and_reloads(spark, tmp_path):
-    table, staging = str(tmp_path / "t"), str(tmp_path / "s")
+    table = str(tmp_path / "t")
     rows = [
         _row("a", 1, D1), _row("b", 1, D1, 1),
         _row("a", 5, D2),                       # already loaded by D1: D2 refused
@@ -94,12 +128,15 @@ def test_append_refuses_repeats_and_reloads(spark, tmp_path):
         _row("x", 7, D3), _row("x", 7, D3, 1),  # repeated inside D3: refused
         _row("c", 8, dt.date(2024, 1, 4)),      # D2 was refused, so c is new here
     ]
-    refused = LD.append_by_date(spark, table, _df(spark, rows), staging)
+    report, refused = LD.append_files(spark, table, _df(spark, rows), ["hash"])
     assert _table(spark, table) == [("a", 1, "2024-01-01"), ("b", 1, "2024-01-01"),
                                     ("c", 8, "2024-01-04")]
     assert sorted((str(r.block_date), r.hash, r.reason) for r in refused.collect()) == [
-        ("2024-01-02", "a", "already_loaded"), ("2024-01-03", "x", "repeated_in_date")]
-    again = LD.append_by_date(spark, table, _df(spark, [_row("a", 1, D1)]), staging)
+        ("2024-01-02", "a", "already_loaded"), ("2024-01-03", "x", "repeated_in_file")]
+    assert [tuple(r)[1:] for r in report.orderBy("block_date").collect()] == [
+        (True, 2, 0, 0, 2), (False, 2, 0, 1, 2), (False, 2, 1, 0, 2), (True, 1, 0, 0, 3)]
+    assert V.version_of(spark, table).number == 1  # one for each file
+    _, again = LD.append_files(spark, table, _df(spark, [_row("a", 1, D1)]), ["hash"])
     assert [r.reason for r in again.collect()] == ["already_loaded"]
     assert len(_table(spark, table)) == 3
 
@@ -119,7 +156,7 @@ def test_append_matches_sequential_brute_force(spark, data_dir, tmp_path):
         loaded |= set(hs)
         accepted.append(d)
     table = str(tmp_path / "t")
-    LD.append_by_date(spark, table, clean, str(tmp_path / "s"))
+    LD.append_files(spark, table, clean, ["hash"])
     got = LD.read_loaded(spark, table)
     assert sorted({r.block_date for r in got.select("block_date").collect()}) == accepted
     assert got.count() == sum(len(by_date[d]) for d in accepted)
@@ -142,7 +179,7 @@ def test_clustered_files_keep_blocks_whole_and_sorted(spark, data_dir, tmp_path)
 
     root = os.path.join(data_dir, "sf0.01")
     table = str(tmp_path / "t")
-    LD.write_clustered(clean_transactions(read_table(spark, root, "chain_txs")), table)
+    LD.reload_full(clean_transactions(read_table(spark, root, "chain_txs")), table)
     owner = {}
     for dirpath, _, files in os.walk(table):
         for f in files:
