@@ -8,7 +8,7 @@ wide columns of the many unrepeated rows never cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions.scalar import is_wallet
@@ -199,17 +199,24 @@ def sender_nonce_gaps(txs: DataFrame) -> DataFrame:
     return skipped.unionByName(reused)
 
 
+def _totals(table: DataFrame, block: str) -> list[Column]:
+    texts = [c for c, t in table.dtypes if t == "string"]
+    return [F.count(F.lit(1)).alias("row_count"), F.count_distinct(block).alias("blocks"),
+            F.coalesce(F.sum(sum(F.col(c).isNull().cast("bigint") for c in texts)), F.lit(0)).alias("null_texts"),
+            F.coalesce(F.sum(sum(F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c in texts)),
+                       F.lit(0)).alias("text_bytes")]
+
+
 def load_totals(table: DataFrame, name: str, block: str) -> DataFrame:
     """Control totals of a loaded table per block_date: rows, distinct blocks,
     NULL texts and the bytes of all other texts."""
-    texts = [c for c, t in table.dtypes if t == "string"]
-    return (table.groupBy("block_date").agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct(block).alias("blocks"),
-        F.sum(sum(F.col(c).isNull().cast("bigint") for c in texts)).alias("null_texts"),
-        F.sum(sum(F.coalesce(F.octet_length(c), F.lit(0)).cast("bigint") for c in texts))
-        .alias("text_bytes"))
-        .select(F.lit(name).alias("table_name"), "block_date", "row_count", "blocks",
-                "null_texts", "text_bytes"))
+    return table.groupBy("block_date").agg(*_totals(table, block)).select(
+        F.lit(name).alias("table_name"), "block_date", "row_count", "blocks", "null_texts", "text_bytes")
+
+
+def table_totals(table: DataFrame, block: str) -> DataFrame:
+    """The same totals of the whole table, as one row."""
+    return table.agg(*_totals(table, block))
 
 
 def reexport_differences(loaded: DataFrame, again: DataFrame, name: str, block: str,

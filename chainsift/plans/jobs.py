@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainsift.functions.scalar import (epoch_seconds, hex_epoch, is_wallet, truncate_utf8,
@@ -444,10 +444,10 @@ def approx_top_destinations(spark, root):
 
 # ------------------------------------------------------------------- loads
 
-def _quarantined(spark, raw: DataFrame, base: str, name: str) -> DataFrame:
+def _quarantined(spark, raw: DataFrame, base: str, name: str, carry=()) -> DataFrame:
     """Write rejected raw rows to ``<base>/quarantine/<name>``; return clean rows."""
     C.rejected_transactions(raw).write.mode("overwrite").parquet(f"{base}/quarantine/{name}")
-    return C.clean_transactions(raw)
+    return C.clean_transactions(raw, carry=carry)
 
 
 def reload_transactions_full(spark, root):
@@ -520,6 +520,83 @@ def load_transactions_append(spark, root):
     return LD.read_loaded(spark, table)
 
 
+# Loaded tables: name, first export, re-export and layout.
+LOADED = [("blocks", "chain_blocks", "block_reexport", LD.BLOCKS),
+          ("transactions", "chain_txs", "tx_reexport", LD.TRANSACTIONS),
+          ("receipts", "tx_receipts", "receipt_reexport", LD.RECEIPTS),
+          ("logs", "event_logs", "log_reexport", LD.LOGS)]
+
+
+def append_daily_exports(spark, root):
+    """Append every daily export file of all four tables, first exports before
+    re-exports, each in one commit; files whose keys repeat or are loaded
+    already are refused.  One row per file says what became of it; rejected
+    rows and conflicting keys are stored beside the tables."""
+    base = run_dir(spark, "append-all")
+    reports = []
+    for name, source, again, layout in LOADED:
+        raw = reduce(DataFrame.unionByName, [
+            _tables(spark, root, t).distinct().withColumn("export", F.lit(export))
+            for t, export in [(source, "first"), (again, "reexport")]])
+        rows = raw
+        if source == "chain_txs":
+            rows = _quarantined(spark, raw, base, name, ("export",))
+        elif source == "tx_receipts":
+            C.rejected_receipts(raw).write.parquet(f"{base}/quarantine/{name}")
+            rows = C.clean_receipts(raw, ("export",))
+        report, conflicts = LD.append_files(spark, f"{base}/tables", rows, KEYS[source], layout,
+                                            ("export", "block_date"), name)
+        conflicts.write.parquet(f"{base}/conflicts/{name}")
+        # A file without accepted rows adds nothing and counts as loaded.
+        so_far = Window.partitionBy("table_name").orderBy("export", "block_date")
+        reports.append(
+            raw.select("export", "block_date").distinct().join(report, ["export", "block_date"], "left")
+            .withColumn("table_name", F.lit(name))
+            .select("table_name", "export", "block_date",
+                    F.coalesce("loaded", F.lit(True)).alias("loaded"),
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in LD.REPORT_COUNTS[:-1]],
+                    F.coalesce(F.max("table_rows").over(so_far), F.lit(0)).alias("table_rows")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def versioned_table_merges(spark, root):
+    """Load all four tables, then merge their re-exports month by month, each
+    month as one version of all tables; totals of every version, read back
+    from it after the last merge."""
+    base = run_dir(spark, "versions")
+    path = f"{base}/tables"
+
+    def accepted(column: int) -> dict:
+        found = {}
+        for table in LOADED:
+            rows, left_out = C.loadable_rows(_tables(spark, root, table[column]), table[1])
+            for reason, rejected in left_out.items():
+                rejected.write.parquet(f"{base}/quarantine/{table[column]}/{reason}")
+            found[table[0]] = (rows, table[3])
+        return found
+
+    LD.reload_tables(path, accepted(1))
+    again = accepted(2)
+    month = F.trunc("block_date", "month").alias("month")
+    months = sorted(r[0] for r in reduce(DataFrame.union, [
+        _tables(spark, root, t[2]).select(month) for t in LOADED]).distinct().collect())
+    versions = [(None, {})]
+    for first in months:
+        merged = LD.merge_by_block(spark, path, {
+            name: (rows.where(month == F.lit(first)), layout) for name, (rows, layout) in again.items()})
+        versions.append((first, merged.changes))
+    totals = []
+    for name, _, _, layout in LOADED:
+        for number, (first, changes) in enumerate(versions):
+            deleted, inserted = changes.get(name, (0, None))
+            totals.append(K.table_totals(LD.read_loaded(spark, path, layout, name, number), layout.block).select(
+                F.lit(name).alias("table_name"), F.lit(number).alias("version"),
+                F.lit(first).cast("date").alias("batch_month"), F.lit(deleted).cast("long").alias("deleted_rows"),
+                F.coalesce(F.lit(inserted).cast("long"), F.col("row_count")).alias("inserted_rows"),
+                "row_count", "blocks", "null_texts", "text_bytes"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 # ------------------------------------------------------- graph and models
 
 def wallet_transfer_components(spark, root):
