@@ -26,6 +26,7 @@ from chainsift.operators import sketches as S
 from chainsift.operators.dedup import distinct_rows
 from chainsift.plans import catalog as CAT
 from chainsift.plans import loads as LD
+from chainsift.plans import report_range as RR
 from chainsift.plans import reports as R
 from chainsift.plans import views as V
 from chainsift.schemas import EXPORT_TABLES, KEYS, TEXT_COLUMN_BYTES
@@ -228,6 +229,15 @@ def nightly_reports(spark, root, as_of=AS_OF):
     return R.run_report_folder(spark, R.REPORT_SQL_DIR, tables, f"{base}/reports", as_of)
 
 
+def nightly_report_backfill(spark, root, start="2023-12-01", end="2024-03-01"):
+    """The three nightly reports of every date in a range, each for its own
+    date, published as CSV; returns all their lines."""
+    base = run_dir(spark, "report-range")
+    slim = materialize(spark, _by_hash(spark, root, *_SLIM), f"{base}/transactions")
+    lines = RR.report_lines(slim, _labels(spark, root), start, end)
+    return RR.publish_range(lines, f"{base}/lines", f"{base}/reports", start, end)
+
+
 # ------------------------------------------------------------- data checks
 
 def duplicate_transaction_keys(spark, root):

@@ -58,7 +58,8 @@ def tx_per_wallet(current: DataFrame) -> DataFrame:
                     .alias("average_tx_per_wallet")))
 
 
-def _label(df: DataFrame, labels: DataFrame) -> DataFrame:
+def label_destinations(df: DataFrame, labels: DataFrame) -> DataFrame:
+    """``df`` with the label of ``to_address`` as ``name``; k labels give k rows."""
     lab = bounded_broadcast(labels.select(F.col("address").alias("_la"), "name"))
     return df.join(lab, df["to_address"] == lab["_la"], "left").drop("_la")
 
@@ -68,7 +69,7 @@ def tx_per_destination(current: DataFrame, labels: DataFrame) -> DataFrame:
     per_dest = current.groupBy("to_address").agg(
         F.count(F.lit(1)).alias("total_tx"),
         F.count_distinct("from_address").alias("total_active_wallets"))
-    return (_label(per_dest, labels)
+    return (label_destinations(per_dest, labels)
             .select("to_address", "name", "total_tx", "total_active_wallets",
                     integer_ratio("total_tx", "total_active_wallets")
                     .alias("average_tx_per_wallet"))
@@ -94,7 +95,7 @@ def wallet_activity_change(previous: DataFrame, current: DataFrame,
                    .alias("total_active_wallets_cp"))
               .where((F.col("total_active_wallets_pp") > 0)
                      & (F.col("total_active_wallets_cp") > 0)))
-    return (_label(counts, labels)
+    return (label_destinations(counts, labels)
             .select("to_address", "name", "total_active_wallets_pp",
                     "total_active_wallets_cp",
                     (F.col("total_active_wallets_cp") - F.col("total_active_wallets_pp"))
@@ -112,11 +113,12 @@ def publish_report_csv(report: DataFrame, report_root: str, report_date, name: s
     CSV under its report date, replacing an earlier copy for that date.
 
     Reports are small (one row per destination at most), so a single file
-    per report and date is what readers expect.  ``coalesce(1)`` after the
-    report's sort concatenates the sorted ranges in order.
+    per report and date is what readers expect.  Its one task may receive the
+    report's sorted partitions in any order, so rows carry their place along.
     """
     path = report_path(report_root, report_date, name)
-    report.coalesce(1).write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path)
+    (report.withColumn("_place", F.monotonically_increasing_id()).coalesce(1)
+     .sortWithinPartitions("_place").drop("_place").write.mode("overwrite").options(**REPORT_CSV_OPTIONS).csv(path))
     return path
 
 
