@@ -9,7 +9,9 @@ compared again.  A query walks the graph greedily: from a few entry
 points it keeps expanding the best vectors seen until none of them is new.
 
 Inner product is made a distance by one more coordinate that gives all vectors
-the same length; for unit vectors it is zero.  Vectors travel between tasks in
+the same length; for unit vectors it is zero.  Beside a much longer vector that
+coordinate would be all that counts, so vectors of similar length form a band
+with a graph of its own, and a query walks the graph of every band.  Vectors travel between tasks in
 half precision; final scores are computed on the original vectors in double
 precision.
 
@@ -42,6 +44,7 @@ BEAM = 128           # best vectors a query remembers
 WIDTH = 24           # vectors a query expands in one round
 STEPS = 30           # most rounds of a search
 SEED = 7
+BAND = 4.0           # how much longer the longest vector of a band may be than the shortest
 
 
 def usable_vectors(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -70,13 +73,16 @@ def matrix(packed) -> np.ndarray:
     return np.frombuffer(b"".join(packed), np.float16).reshape(len(packed), -1).astype(np.float32)
 
 
-def pack(longest: float, asked: bool = False):
-    """UDF: a vector scaled by the longest length, with one more coordinate:
-    what makes every length 1, or 0 for a query, so that products keep their order."""
+def pack(longest: float = 1.0, asked: bool = False):
+    """UDF: a vector scaled by the longest length, a query by its own, with one
+    more coordinate: what makes every length 1, or 0 for a query, so that
+    products keep their order."""
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for vectors in batches:
-            x = np.stack(vectors.to_numpy()) / longest if len(vectors) else np.zeros((0, 1))
+            x = np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, 1))
+            x = x / np.abs(x).max(axis=1, keepdims=True, initial=0) if asked else x / longest
+            x = x / np.linalg.norm(x, axis=1, keepdims=True) if asked else x
             rest = np.zeros(len(x)) if asked else np.sqrt(np.clip(1 - (x * x).sum(axis=1), 0, None))
             yield pd.Series(half(np.column_stack([x, rest])), dtype=object)
 
@@ -242,25 +248,30 @@ def nearest(rows: DataFrame, queries: Column, k: int = 20, key: str = "vec_id",
     the ``k`` other rows of largest inner product, ties to the smaller id."""
     ensure_checkpoint_dir(rows.sparkSession)
     usable = usable_vectors(rows, key, vector).checkpoint()
-    size = usable.agg(F.max(F.sqrt(inner_product(F.col("vector"), F.col("vector")))).alias("longest"),
-                      F.max(F.size("vector")).alias("dims")).first()
-    longest, dims = size["longest"] or 1.0, size["dims"] or 1
     # One node per distinct vector, named by its smallest id; of its ids the
     # first k + 1 can ever be asked for.
     copies = best(usable.withColumn("same", F.xxhash64("vector")), "vector", k + 1, ["id"])
     node = F.min("id").over(Window.partitionBy("vector"))
-    copies = copies.select("id", node.alias("node"), "vector").checkpoint()
-    nodes = (copies.where("id = node").select("id", pack(longest)("vector").alias("packed"))
-             .checkpoint())
-    count = nodes.count()
-    graph = neighbour_graph(nodes, count, dims)
+    # Divided by its largest component first, so no square leaves the range of doubles.
+    top = F.array_max(F.transform("vector", F.abs))
+    unit = F.transform("vector", lambda x: x / top)
+    copies = (copies.select("id", node.alias("node"), "vector",
+                            (top * F.sqrt(inner_product(unit, unit))).alias("length")).checkpoint())
+    # The usual length lies in the middle of a band, so equal lengths share one.
+    usual = copies.agg(F.percentile_approx("length", 0.5)).first()[0] or 1.0
+    copies = copies.withColumn("band", F.round(F.log(F.col("length") / usual) / float(np.log(BAND))))
     asked = (usable.join(rows.where(queries).select(F.col(key).cast("long").alias("id")).distinct(), "id")
              .select(F.col("id").alias("query"), F.col("vector").alias("asked")).checkpoint())
-    entries = nodes.orderBy(F.xxhash64("id")).limit(ENTRIES).toPandas()
-    if entries.empty:
-        found = asked.select("query", F.col("query").alias("id")).limit(0)
-    else:
-        found = walk(graph, nodes, asked.select("query", pack(longest, asked=True)("asked").alias("packed")), entries)
+    packed_queries = asked.select("query", pack(asked=True)("asked").alias("packed"))
+    found = asked.select("query", F.col("query").alias("id")).limit(0)
+    bands = copies.where("id = node").groupBy("band").agg(
+        F.max("length").alias("longest"), F.count(F.lit(1)).alias("count"), F.max(F.size("vector")).alias("dims"))
+    for band in bands.orderBy("band").collect():
+        nodes = (copies.where((F.col("id") == F.col("node")) & (F.col("band") == band["band"]))
+                 .select("id", pack(band["longest"])("vector").alias("packed")).checkpoint())
+        graph = neighbour_graph(nodes, band["count"], band["dims"])
+        entries = nodes.orderBy(F.xxhash64("id")).limit(ENTRIES).toPandas()
+        found = found.unionByName(walk(graph, nodes, packed_queries, entries))
     score = inner_product(F.col("asked"), F.col("vector"))
     answers = (found.withColumnRenamed("id", "node").join(copies, "node")
                .where("id != query").join(asked, "query")

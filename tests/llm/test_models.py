@@ -138,6 +138,18 @@ def test_neighbours_when_few_of_them_start_in_one_part(spark, monkeypatch):
     assert len(same) == 200 and np.mean(same) >= 0.95, np.mean(same)
 
 
+def test_neighbours_beside_a_much_longer_vector(spark):
+    x = np.random.default_rng(6).normal(size=(3000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    x[17] *= 100_000
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(x)), "embedding": x.tolist()}))
+    found = neighbours.nearest(frame, F.col("vec_id") % 30 == 0).toPandas().groupby("query_id")["vec_id"]
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    same = [len(set(ids) & set(np.argsort(-scores[q])[:20])) / 20 for q, ids in found]
+    assert len(same) == 100 and np.mean(same) >= 0.95, np.mean(same)
+
+
 def test_neighbours_of_odd_vectors(spark):
     rng = random.Random(1)
     vectors = {i: [rng.gauss(0, 1) * (1 + i % 3) for _ in range(4)] for i in range(9)}
