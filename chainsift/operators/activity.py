@@ -9,6 +9,8 @@ destination receiving a third of all rows still spreads over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -345,3 +347,43 @@ def enriched_transactions(txs: DataFrame, block_times: DataFrame, clean_receipts
     return out.select("hash", "block_number", "block_time", "from_address", "from_name",
                       "to_address", "to_name", "value", "status", "step_used",
                       F.coalesce("events", F.lit(0).cast("bigint")).alias("events"))
+
+
+def address_profiles(txs: DataFrame, clean_receipts: DataFrame, logs: DataFrame,
+                     labels: DataFrame) -> DataFrame:
+    """Every wallet and contract seen: name, creation, totals and activity span.
+
+    Each source gives rows of one address and what they add to its totals, so
+    all totals come from one aggregation, combined before the shuffle.
+    """
+    outcome = (clean_receipts.groupBy(F.col("transaction_hash").alias("hash"), "block_number")
+               .agg(F.min("status").alias("status")))
+    ends = txs.join(outcome, ["hash", "block_number"], "left").select(
+        "block_number", "from_address", "to_address", (F.col("status").eqNullSafe("0")).cast("long").alias("failed"))
+    pairs = F.explode(F.array(F.struct(F.col("from_address").alias("address"), F.col("to_address").alias("other")),
+                              F.struct(F.col("to_address").alias("address"), F.col("from_address").alias("other"))))
+    known = F.col("address").startswith("hx") | F.col("address").startswith("cx")
+    other = F.col("other").startswith("hx") | F.col("other").startswith("cx")
+    created = clean_receipts.where("status = '1' AND score_address IS NOT NULL").select(
+        F.col("score_address").alias("address"), "block_number", "transaction_index", "transaction_hash")
+
+    def adds(rows: DataFrame, address: str, **totals: str) -> DataFrame:
+        return rows.select(F.col(address).alias("address"), "block_number", *[
+            F.expr(totals.get(t, "0L")).alias(t) for t in PROFILE_TOTALS])
+
+    parts = [adds(ends, "from_address", sent_tx="1L", failed_tx="failed"), adds(ends, "to_address", received_tx="1L"),
+             adds(ends.select(pairs.alias("p")).select("p.*").where(known & other & (F.col("address") != F.col("other")))
+                  .distinct().withColumn("block_number", F.lit(None).cast("long")), "address", counterparties="1L"),
+             adds(created, "address"), adds(distinct_rows(logs), "address", events="1L")]
+    totals = (reduce(DataFrame.unionByName, parts).where(known).groupBy("address")
+              .agg(*[F.sum(t).alias(t) for t in PROFILE_TOTALS], F.min("block_number").alias("first_block"),
+                   F.max("block_number").alias("last_block")))
+    origin = created.groupBy("address").agg(
+        F.min(F.struct("block_number", "transaction_index", "transaction_hash")).alias("first"))
+    names = labels.where("name IS NOT NULL").groupBy("address").agg(F.min("name").alias("name"))
+    return (totals.join(bounded_broadcast(names), "address", "left").join(bounded_broadcast(origin), "address", "left")
+            .select("address", "name", F.col("first.transaction_hash").alias("created_in"), *PROFILE_TOTALS,
+                    "first_block", "last_block"))
+
+
+PROFILE_TOTALS = ["sent_tx", "received_tx", "failed_tx", "counterparties", "events"]

@@ -8,6 +8,8 @@ wide columns of the many unrepeated rows never cross the network.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -252,3 +254,65 @@ def reexport_differences(loaded: DataFrame, again: DataFrame, name: str, block:
         *[(F.col(c) if c else F.lit(None)).cast(types[out]).alias(out) for out, c in item.items()],
         change.alias("change"),
         F.when(change == "changed", F.col("_columns")).alias("changed_columns"))
+
+
+# Heights whose runs are found together, in one task.
+HEIGHTS_TOGETHER = 100_000
+
+
+def _numbered_from_zero(index: str) -> Column:
+    """Whether a group's distinct values are 0, 1, 2 and so on."""
+    return (F.min(index) == 0) & (F.max(index) == F.count_distinct(index) - 1)
+
+
+def blocks_to_reexport(blocks: DataFrame, txs: DataFrame, receipts: DataFrame, logs: DataFrame,
+                       clean_receipts: DataFrame) -> DataFrame:
+    """(start_block, end_block, faults): the longest runs of heights whose exports
+    are incomplete or disagree, with the tables at fault.
+
+    ``blocks`` must hold every height once, without forks; ``txs`` and ``logs``
+    count up from zero in each block; every transaction has a readable receipt
+    in its block, and receipts add up their steps.  ``clean_receipts`` are the
+    readable ones of ``receipts``.
+    """
+    up_to = Window.partitionBy("block_number").orderBy("transaction_index")  # ties included
+    steps = clean_receipts.distinct().withColumn("steps", F.try_sum("step_used").over(up_to))
+    good, every = [r.groupBy("block_number").agg(F.count(F.lit(1)).alias(n))
+                   for r, n in ((clean_receipts, "readable"), (receipts, "receipts"))]
+    wrong_receipts = (missing_receipts(txs, receipts).select("block_number")
+                      .unionByName(steps.where(~F.col("steps").eqNullSafe(F.col("cumulative_step_used")))
+                                   .select("block_number"))
+                      .unionByName(every.join(good, "block_number", "left")
+                                   .where(~F.col("receipts").eqNullSafe(F.col("readable"))).select("block_number"))
+                      .distinct().select("block_number", F.lit(True).alias("receipts")))
+    sound = {
+        "blocks": blocks.groupBy(F.col("number").alias("block_number")).agg(
+            (F.count_distinct("hash") <= 1).alias("blocks")),
+        "transactions": txs.groupBy("block_number").agg(_numbered_from_zero("transaction_index").alias("transactions")),
+        "logs": logs.groupBy("block_number").agg(_numbered_from_zero("log_index").alias("logs")),
+    }
+    ends = [t.agg(F.min(c).alias("lo"), F.max(c).alias("hi")) for t, c in (
+        (blocks, "number"), (txs, "block_number"), (receipts, "block_number"), (logs, "block_number"))]
+    lo, hi = reduce(DataFrame.unionByName, ends).agg(F.min("lo"), F.max("hi")).first()
+    heights = blocks.sparkSession.range(lo or 0, 0 if hi is None else hi + 1).withColumnRenamed("id", "block_number")
+    for table in [*sound.values(), wrong_receipts]:
+        heights = heights.join(table, "block_number", "left")
+    faults = {"blocks": ~F.coalesce("blocks", F.lit(False)), "transactions": ~F.coalesce("transactions", F.lit(False)),
+              "receipts": F.coalesce("receipts", F.lit(False)), "logs": ~F.coalesce("logs", F.lit(True))}
+    wrong = heights.select("block_number", *[f.alias(n) for n, f in faults.items()]).where(" OR ".join(faults))
+    found = [F.max(n).alias(n) for n in faults]
+    # Runs inside each stretch of heights; then those that reach its ends are joined.
+    stretch = F.floor(F.col("block_number") / HEIGHTS_TOGETHER)
+    place = F.row_number().over(Window.partitionBy("stretch").orderBy("block_number"))
+    runs = (wrong.withColumn("stretch", stretch).withColumn("run", F.col("block_number") - place)
+            .groupBy("stretch", "run").agg(F.min("block_number").alias("start_block"),
+                                           F.max("block_number").alias("end_block"), *found).drop("stretch", "run"))
+    at_end = ((F.col("start_block") % HEIGHTS_TOGETHER == 0)
+              | (F.col("end_block") % HEIGHTS_TOGETHER == HEIGHTS_TOGETHER - 1))
+    in_order = Window.orderBy("start_block")  # at most two runs for each stretch
+    joined = (runs.where(at_end)
+              .withColumn("new", (~(F.lag("end_block").over(in_order) + 1).eqNullSafe(F.col("start_block"))).cast("int"))
+              .withColumn("run", F.sum("new").over(in_order)).groupBy("run")
+              .agg(F.min("start_block").alias("start_block"), F.max("end_block").alias("end_block"), *found).drop("run"))
+    return runs.where(~at_end).unionByName(joined).select(
+        "start_block", "end_block", F.array_compact(F.array(*[F.when(F.col(n), n) for n in faults])).alias("faults"))

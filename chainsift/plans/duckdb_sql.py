@@ -800,7 +800,79 @@ SELECT next_leader, count(*) AS handoffs,
 FROM handoffs h GROUP BY next_leader
 """
 
+BLOCKS_TO_REEXPORT = "WITH " + _CLEAN_RECEIPTS + """
+, heights AS (
+  SELECT unnest(range(min(n), max(n) + 1)) AS n FROM (
+    SELECT number AS n FROM chain_blocks UNION ALL SELECT block_number FROM chain_txs
+    UNION ALL SELECT block_number FROM tx_receipts UNION ALL SELECT block_number FROM event_logs)
+),
+sums AS (
+  SELECT block_number, cumulative_step_used AS c,
+         sum(step_used) OVER (PARTITION BY block_number ORDER BY transaction_index) AS s FROM clean_receipts
+),
+unreadable AS (
+  SELECT block_number FROM tx_receipts GROUP BY ALL
+  HAVING count(*) <> count(CASE WHEN regexp_full_match(coalesce(cumulative_step_used, ''), '[0-9]{1,38}')
+    AND regexp_full_match(coalesce(step_used, ''), '[0-9]{1,38}')
+    AND (step_price IS NULL OR step_price = '' OR regexp_full_match(step_price, '[0-9]{1,38}'))
+    AND (status IS NULL OR status IN ('', '1', '0x1', '0', '0x0')) THEN 1 END)
+),
+faults AS (
+  SELECT n, 1 AS kind FROM heights WHERE n NOT IN (
+    SELECT number FROM chain_blocks GROUP BY number HAVING count(DISTINCT hash) = 1)
+  UNION SELECT n, 2 FROM heights WHERE n NOT IN (
+    SELECT block_number FROM chain_txs GROUP BY block_number
+    HAVING min(transaction_index) = 0 AND max(transaction_index) = count(DISTINCT transaction_index) - 1)
+  UNION SELECT block_number, 3 FROM chain_txs t WHERE NOT EXISTS (
+    SELECT 1 FROM tx_receipts r WHERE r.transaction_hash = t.hash AND r.block_number = t.block_number)
+  UNION SELECT block_number, 3 FROM sums WHERE c <> s
+  UNION SELECT block_number, 3 FROM unreadable
+  UNION SELECT block_number, 4 FROM event_logs GROUP BY block_number
+  HAVING min(log_index) <> 0 OR max(log_index) <> count(DISTINCT log_index) - 1
+),
+runs AS (SELECT n, kind, n - dense_rank() OVER (ORDER BY n) AS run FROM faults)
+SELECT min(n) AS start_block, max(n) AS end_block,
+       list_transform(list_sort(list(DISTINCT kind)),
+                      lambda k: ['blocks', 'transactions', 'receipts', 'logs'][k]) AS faults
+FROM runs GROUP BY run
+"""
+
+ADDRESS_PROFILES = _W + ", " + _CLEAN_RECEIPTS + """
+, txs AS (
+  SELECT b.hash, b.block_number, b.from_address, b.to_address, min(r.status) AS status
+  FROM by_hash b LEFT JOIN clean_receipts r ON r.transaction_hash = b.hash AND r.block_number = b.block_number
+  GROUP BY ALL
+),
+created AS (SELECT * FROM clean_receipts WHERE status = '1' AND score_address IS NOT NULL),
+events AS (SELECT DISTINCT * FROM event_logs),
+seen AS (
+  SELECT from_address AS address, block_number AS n FROM txs UNION ALL SELECT to_address, block_number FROM txs
+  UNION ALL SELECT score_address, block_number FROM created UNION ALL SELECT address, block_number FROM events
+),
+others AS (
+  SELECT from_address AS address, to_address AS other FROM txs UNION SELECT to_address, from_address FROM txs
+),
+sent AS (SELECT from_address AS address, count(*) AS n, count(CASE WHEN status = '0' THEN 1 END) AS failed
+         FROM txs GROUP BY 1),
+received AS (SELECT to_address AS address, count(*) AS n FROM txs GROUP BY 1),
+met AS (SELECT address, count(*) AS n FROM others
+        WHERE other <> address AND (starts_with(other, 'hx') OR starts_with(other, 'cx')) GROUP BY 1),
+emitted AS (SELECT address, count(*) AS n FROM events GROUP BY 1),
+origin AS (SELECT DISTINCT ON (score_address) score_address AS address, transaction_hash FROM created
+           ORDER BY score_address, block_number, transaction_index, transaction_hash),
+names AS (SELECT address, min(name) AS name FROM labels GROUP BY 1)
+SELECT a.address, names.name, origin.transaction_hash AS created_in, coalesce(sent.n, 0) AS sent_tx,
+       coalesce(received.n, 0) AS received_tx, coalesce(sent.failed, 0) AS failed_tx,
+       coalesce(met.n, 0) AS counterparties, coalesce(emitted.n, 0) AS events, a.first_block, a.last_block
+FROM (SELECT address, min(n) AS first_block, max(n) AS last_block FROM seen
+      WHERE starts_with(address, 'hx') OR starts_with(address, 'cx') GROUP BY 1) a
+LEFT JOIN names USING (address) LEFT JOIN origin USING (address) LEFT JOIN sent USING (address)
+LEFT JOIN received USING (address) LEFT JOIN met USING (address) LEFT JOIN emitted USING (address)
+"""
+
 DUCKDB_SQL = {
+    "blocks_to_reexport": BLOCKS_TO_REEXPORT,
+    "address_profiles": ADDRESS_PROFILES,
     "clean_transactions": CLEAN_TRANSACTIONS,
     "reduced_transactions": REDUCED_TRANSACTIONS,
     "current_period": CURRENT_PERIOD,

@@ -308,6 +308,12 @@ def chain_continuity(spark, root):
     return K.chain_continuity(_tables(spark, root, "chain_blocks"))
 
 
+def blocks_to_reexport(spark, root):
+    """Ranges of blocks to export again: their tables are incomplete or disagree."""
+    blocks, txs, receipts, logs = _tables(spark, root, "chain_blocks", "chain_txs", "tx_receipts", "event_logs")
+    return K.blocks_to_reexport(blocks, txs, receipts, logs, C.clean_receipts(receipts))
+
+
 # ------------------------------------------------------------------ blocks
 
 def block_range_manifest(spark, root):
@@ -699,6 +705,15 @@ def enriched_transactions(spark, root):
                                             "SELECT * FROM enriched_transactions")
 
 
+def address_profiles(spark, root):
+    """Every wallet and contract seen, with name, origin and totals, saved as a
+    named table."""
+    txs = _by_hash(spark, root, "hash", "block_number", "from_address", "to_address")
+    receipts, logs = _tables(spark, root, "tx_receipts", "event_logs")
+    return CAT.save_named_table(A.address_profiles(txs, C.clean_receipts(receipts), logs, _labels(spark, root)),
+                                "address_profiles", run_dir(spark, "profiles"))
+
+
 def hops_to_exchange(spark, root):
     """Fewest transfers by which each wallet's money can reach an exchange."""
     txs = _by_hash(spark, root, "hash", "block_number", "from_address", "to_address", "value")

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from chainsift.operators import checks
 from chainsift.operators.clean import clean_receipts, clean_transactions, loadable_rows
 from chainsift.plans import jobs
 from chainsift.schemas import KEYS
@@ -62,3 +63,10 @@ def test_versioned_table_merges(spark, odd):
             totals(number, month, lost, len(batch), held)
     got = {tuple(r)[:2]: tuple(r)[2:] for r in jobs.versioned_table_merges(spark, odd).collect()}
     assert got == want
+
+
+def test_ranges_to_reexport_across_stretches(spark, odd, monkeypatch):
+    whole = sorted(map(str, jobs.blocks_to_reexport(spark, odd).collect()))
+    monkeypatch.setattr(checks, "HEIGHTS_TOGETHER", 5)
+    assert sorted(map(str, jobs.blocks_to_reexport(spark, odd).collect())) == whole
+    assert len(whole) > 3
