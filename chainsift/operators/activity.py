@@ -244,9 +244,8 @@ def method_calls_by_contract(txs: DataFrame) -> DataFrame:
     ``method`` is the string value of the payload's top-level ``method`` key
     when the payload parses as JSON; a non-string value or unparsable
     payload gives NULL.  Parsing uses Spark's native variant type; if a key
-    is repeated, its last value counts.
+    is repeated, its last value counts (``session.use_library_settings``).
     """
-    txs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     calls = (txs.where(F.col("data_type") == "call")
              .select("to_address", "from_address",
                      F.expr("variant_get(try_parse_json(data), '$.method')").alias("_m"))

@@ -123,10 +123,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                       .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
             rank = new
             if change is not None and change < tol:
-                break
+                return rank
         else:
             rank = new
-    return rank
+    raise RuntimeError(f"ranks still change after {max_rounds} rounds")
 
 
 def wallet_rank(txs: DataFrame, **kw) -> DataFrame:

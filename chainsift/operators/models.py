@@ -124,7 +124,10 @@ def wallet_anomaly_scores(txs: DataFrame) -> DataFrame:
     Features: transactions, distinct destinations, active days, share of
     contract calls and mean log value.  Each is compared with all wallets
     as |x - median| / (1.4826 * MAD); the score is the root mean square of
-    those z-scores (0 for a typical wallet).
+    those z-scores (0 for a typical wallet).  Where most wallets share one
+    value the MAD is zero, and 1.2533 times the mean deviation takes its place
+    (both equal the standard deviation of normal data); a feature that never
+    differs adds nothing.
     """
     per = (txs.where(is_wallet("from_address"))
            .groupBy(F.col("from_address").alias("address"))
@@ -136,11 +139,12 @@ def wallet_anomaly_scores(txs: DataFrame) -> DataFrame:
                 F.avg(F.log1p(F.col("value").cast("double"))).alias("mean_log_value")))
     feats = ["tx_count", "destinations", "active_days", "call_share", "mean_log_value"]
     med = per.agg(*[F.percentile_approx(c, 0.5, 10000).alias(c) for c in feats]).first()
-    dev = per.agg(*[F.percentile_approx(F.abs(F.col(c) - F.lit(med[c])), 0.5, 10000).alias(c)
-                    for c in feats]).first()
+    off = {c: F.abs(F.col(c) - F.lit(med[c])) for c in feats}
+    dev = per.agg(*[F.percentile_approx(d, 0.5, 10000).alias(c) for c, d in off.items()],
+                  *[F.avg(d).alias(f"mean_{c}") for c, d in off.items()]).first()
     zs = []
     for c in feats:
-        scale = max(1.4826 * (dev[c] or 0.0), 1e-9)
+        scale = 1.4826 * (dev[c] or 0.0) or 1.2533 * (dev[f"mean_{c}"] or 0.0) or 1.0
         zs.append(((F.col(c) - F.lit(med[c])) / F.lit(scale)).alias(f"z_{c}"))
     scored = per.select("*", *zs)
     score = F.sqrt(sum(F.col(f"z_{c}") * F.col(f"z_{c}") for c in feats) / len(feats))

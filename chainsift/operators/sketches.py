@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.functions.scalar import is_wallet
-from chainsift.session import bounded_broadcast
+from chainsift.session import bounded_broadcast, ensure_checkpoint_dir
 
 
 def approx_active_wallets_daily(txs: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -35,12 +35,14 @@ def approx_value_quantiles(txs: DataFrame, accuracy: int = 10000) -> DataFrame:
     aggregation against the one-row-per-day cut table.  Every returned
     percentile is therefore a value that occurs in the day's data.
     """
+    ensure_checkpoint_dir(txs.sparkSession)
     base = (txs.where(F.col("value") > 0)
             .select(F.to_date("timestamp").alias("day"), "value",
                     F.col("value").cast("double").alias("_v")))
     cuts = (base.groupBy("day")
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.percentile_approx("_v", [0.5, 0.9, 0.99], accuracy).alias("q")))
+                 F.percentile_approx("_v", [0.5, 0.9, 0.99], accuracy).alias("q"))
+            .checkpoint())  # a row for each day, counted and joined below
     picked = base.join(bounded_broadcast(cuts), "day")
     return (picked.groupBy("day", "n")
             .agg(*[F.min(F.when(F.col("_v") >= F.col("q")[i], F.col("value")))

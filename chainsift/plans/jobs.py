@@ -30,7 +30,7 @@ from chainsift.plans import report_range as RR
 from chainsift.plans import reports as R
 from chainsift.plans import views as V
 from chainsift.schemas import EXPORT_TABLES, KEYS, TEXT_COLUMN_BYTES
-from chainsift.session import run_dir, use_utc
+from chainsift.session import run_dir, use_library_settings
 from chainsift.sources import export_files as X
 from chainsift.sources.tables import read_table, scan_date
 
@@ -38,7 +38,7 @@ AS_OF = V.DEFAULT_AS_OF
 
 
 def _tables(spark: SparkSession, root: str, *names):
-    use_utc(spark)
+    use_library_settings(spark)
     out = [read_table(spark, root, n) for n in names]
     return out[0] if len(out) == 1 else out
 

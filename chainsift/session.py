@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All day boundaries in this library are UTC midnights."""
+def use_library_settings(spark: SparkSession) -> None:
+    """What results rely on: all day boundaries are UTC midnights, and of a JSON
+    object's repeated keys the last one counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def shared_dir(spark: SparkSession) -> str:
