@@ -150,7 +150,7 @@ def predict_language(text: Column, profiles: DataFrame, size: int = PROFILE_SIZE
 def identify_languages(docs: DataFrame, training: DataFrame, text: str = "text",
                        lang: str = "lang") -> DataFrame:
     """``docs`` with columns ``lang_pred`` and ``score``, learned from the
-    texts and languages of ``training``."""
+    texts and languages of ``training``; they replace columns of the same name."""
     guess = predict_language(F.col(text), language_profiles(training, text, lang))
     return (docs.withColumn("_guess", guess)
             .withColumns({"lang_pred": F.col("_guess.lang"), "score": F.col("_guess.score")})

@@ -40,3 +40,23 @@ def test_one_document_stays_of_every_group(spark):
     left = corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()
     assert sorted(map(tuple, left), key=str) == sorted(
         [(None, one), (None, two), (1, three), (1, "a b c d e f")], key=str)
+
+
+CLASHING = ["score", "lang_pred", "n_lines", "n_dropped", "fingerprint", "component_id", "contaminated", "items"]
+
+
+def test_stages_keep_columns_named_like_results(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 40")
+    docs = docs.withColumns({c: F.concat(F.lit("own "), "doc_id") for c in CLASHING})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, docs, sf001)
+        assert left.columns == docs.columns, name
+        assert left.count() > 0 and all(r[c] == f"own {r['doc_id']}" for r in left.collect() for c in CLASHING), name
+
+
+def test_stages_on_null_texts_and_empty_tables(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("doc_id < 3")
+    for name, stage in corpus_pipeline.STAGES:
+        nothing = stage(spark, docs.withColumn("text", F.lit(None).cast("string")), sf001)
+        assert nothing.count() == {"language": 0, "near duplicates": 1}.get(name, 3), name
+        assert stage(spark, docs.limit(0), sf001).count() == 0, name
