@@ -3,6 +3,11 @@
 Every stage takes ``(spark, docs, root)`` and returns a DataFrame; ``run``
 writes each result as Parquet and hands it, read again, to the next stage, so
 a stage that fails can be repeated alone.
+
+All stages but the last return the columns they were given, and change only
+``text``, ``lang`` and ``n_chars``; columns named like an operator's own results
+are kept as they are.  Null and repeated ids, null texts and empty tables are
+handled; what happens to them is up to each operator.
 """
 
 from __future__ import annotations
@@ -22,15 +27,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     With no language to learn from, documents stay and are named undetermined.
     """
-    found = language.identify_languages(docs, docs)
-    return (found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
-            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns))
+    guess = language.predict_language(F.col("text"), language.language_profiles(docs))
+    return (docs.withColumn("_guess", guess)
+            .where((F.col("_guess.lang") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", "_guess.lang")).select(*docs.columns))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop lines that ten documents share."""
-    return (lines.dedup_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
-            .select(*docs.columns))
+    aside = {c: f"_own_{c}" for c in docs.columns if c in ("n_lines", "n_dropped")}
+    return (lines.dedup_lines(docs.withColumnsRenamed(aside))
+            .withColumn("n_chars", F.length("text").cast("long"))
+            .select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns]))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
