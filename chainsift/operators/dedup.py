@@ -12,12 +12,10 @@ hash repeated in millions of rows never lands whole in one task, and only
 the requested columns travel through the shuffle.
 
 Almost every hash occurs once, so the wide rows need not travel at all:
-rows are first counted per hash on the hash column alone (a narrow,
-map-side-combined aggregate).  When the set of repeated hashes is proven
-small it is broadcast; rows of other hashes pass through untouched and only
-the repeated ones are aggregated.  Above the bound every row goes through
-the aggregate.  Inputs that Spark estimates below ``SPLIT_MIN_BYTES`` skip
-the split: for them one aggregate costs less than the extra count job.
+hashes are first counted on that column alone (a narrow, map-side-combined
+aggregate).  Rows of unrepeated hashes pass through untouched and only the
+others are aggregated.  The repeated hashes are broadcast when they are proven
+few, and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -26,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.schemas import TX_TYPED
-from chainsift.session import BROADCAST_ROW_LIMIT
+from chainsift.session import BROADCAST_ROW_LIMIT, bounded_broadcast, ensure_checkpoint_dir
 
 _ORDER = ["block_number", "transaction_index", "timestamp", "from_address", "to_address"]
 
-# Estimated input size above which unrepeated hashes bypass the aggregate.
+# Estimated input size above which unrepeated rows bypass ``distinct``.
 SPLIT_MIN_BYTES = 256 * 1024 * 1024
 
 
@@ -41,26 +39,22 @@ def estimated_bytes(df: DataFrame) -> int:
 
 
 def latest_per_hash(clean: DataFrame, columns=None,
-                    max_repeated: int = BROADCAST_ROW_LIMIT,
-                    split_min_bytes: int = SPLIT_MIN_BYTES) -> DataFrame:
+                    max_repeated: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row per ``hash`` from typed transactions, with ``columns`` kept.
 
     ``columns`` defaults to every typed column.  Columns beyond the ordering
     keys break remaining ties in the table's column order, so the same row
     wins whichever columns are requested whenever the keys decide.
     """
+    ensure_checkpoint_dir(clean.sparkSession)
     wanted = list([f.name for f in TX_TYPED.fields] if columns is None else columns)
     names = ["hash"] + [c for c in wanted if c != "hash"]
-    if estimated_bytes(clean) < split_min_bytes:
-        return _pick(clean, wanted)
-    repeated = (clean.groupBy("hash").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("hash"))
-    if repeated.limit(max_repeated + 1).count() > max_repeated:
-        return _pick(clean, wanted)
-    rep = F.broadcast(repeated)
-    single = clean.join(rep, "hash", "left_anti").select(*names)
-    multi = _pick(clean.join(rep, "hash", "left_semi"), wanted)
-    return single.unionByName(multi)
+    # Stored, because its size is checked and both joins below read it.
+    repeated = bounded_broadcast(
+        clean.groupBy("hash").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select("hash").checkpoint(), max_repeated)
+    return (clean.join(repeated, "hash", "left_anti").select(*names)
+            .unionByName(_pick(clean.join(repeated, "hash", "left_semi"), wanted)))
 
 
 def _pick(clean: DataFrame, wanted) -> DataFrame:

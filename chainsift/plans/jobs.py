@@ -25,6 +25,7 @@ from chainsift.operators import models as M
 from chainsift.operators import sketches as S
 from chainsift.operators.dedup import distinct_rows
 from chainsift.plans import catalog as CAT
+from chainsift.plans import kept as KT
 from chainsift.plans import loads as LD
 from chainsift.plans import report_range as RR
 from chainsift.plans import reports as R
@@ -32,7 +33,7 @@ from chainsift.plans import views as V
 from chainsift.schemas import EXPORT_TABLES, KEYS, TEXT_COLUMN_BYTES
 from chainsift.session import run_dir, use_library_settings
 from chainsift.sources import export_files as X
-from chainsift.sources.tables import read_table, scan_date
+from chainsift.sources.tables import read_table, scan_date, table_path
 
 AS_OF = V.DEFAULT_AS_OF
 
@@ -125,18 +126,18 @@ def transaction_hashes_by_date(spark, root):
 
 def reduced_transactions(spark, root):
     """The slim view: one row per loaded transaction with event time."""
-    return V.reduced_transactions(_tables(spark, root, "chain_txs"))
+    return _by_hash(spark, root, *V.REDUCED_COLUMNS)
 
 
 def current_period(spark, root, as_of=AS_OF):
     """Wallet-sent transactions of the 30 days up to the report date, both midnights
     included."""
-    return V.current_period(reduced_transactions(spark, root), as_of)
+    return V.current_period(_by_hash(spark, root, *V.REDUCED_COLUMNS, "tx_date"), as_of).drop("tx_date")
 
 
 def previous_period(spark, root, as_of=AS_OF):
     """Wallet-sent transactions of the 30 days before the current period."""
-    return V.previous_period(reduced_transactions(spark, root), as_of)
+    return V.previous_period(_by_hash(spark, root, *V.REDUCED_COLUMNS, "tx_date"), as_of).drop("tx_date")
 
 
 def refresh_views(spark, root, as_of=AS_OF):
@@ -171,7 +172,7 @@ def _publish(spark, report: DataFrame, name: str, as_of, order) -> DataFrame:
     return ordered
 
 
-_SLIM = ("from_address", "to_address", "timestamp")
+_SLIM = ("from_address", "to_address", "timestamp", "tx_date")
 
 
 def _dest_order():
@@ -356,7 +357,9 @@ def token_transfer_volume(spark, root):
 # ---------------------------------------------------------------- activity
 
 def _by_hash(spark, root, *columns):
-    return V.transactions_by_hash(_tables(spark, root, "chain_txs"), columns)
+    """The loaded transactions, one per hash, from the table kept for them."""
+    use_library_settings(spark)
+    return KT.read_kept(spark, KT.follow(spark, table_path(root, "chain_txs")), columns)
 
 
 def daily_activity(spark, root):
@@ -643,7 +646,7 @@ def wallet_anomaly_scores(spark, root):
 def save_query_result(spark, root, as_of=AS_OF):
     """Run the per-destination report SQL over the current period and save it."""
     base = run_dir(spark, "saved")
-    reduced = reduced_transactions(spark, root)
+    reduced = _by_hash(spark, root, *V.REDUCED_COLUMNS, "tx_date")
     wallets, scores = _tables(spark, root, "exchange_wallets", "score_addresses")
     CAT.register_tables(spark, {"current_period": V.current_period(reduced, as_of),
                                 "exchange_wallets": wallets, "score_addresses": scores})

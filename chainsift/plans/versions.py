@@ -1,7 +1,7 @@
 """Versions of loaded tables: new files beside the old ones, shown by one rename.
 
 A folder holds one or more tables.  Their rows lie in
-``<root>/<table>/load=<id>/file=<n>/block_date=<date>``, and files are never
+``<root>/<table>/load=<id>/file=<n>/<date column>=<date>``, and files are never
 changed once written.  ``<root>/_versions/<number>.json`` lists the folders that make
 up every table at that version, so a version is a small file, and renaming it
 into place is the only step that readers see: they find all tables as they
@@ -80,7 +80,7 @@ def restore(spark: SparkSession, root: str, number: int) -> Version:
 
 
 def date_of(folder: str) -> str:
-    return folder.rsplit("block_date=", 1)[1]
+    return folder.rsplit("=", 1)[1]
 
 
 def file_of(folder: str) -> int:
@@ -95,13 +95,15 @@ def read_folders(spark: SparkSession, root: str, table: str, schema: StructType,
             .parquet(*[f"{root}/{table}/{f}" for f in folders]).select(*schema.names))
 
 
-def write_folders(rows: DataFrame, root: str, table: str, by_file: bool = False) -> list[str]:
+def write_folders(rows: DataFrame, root: str, table: str, by_file: bool = False,
+                  date: str = "block_date") -> list[str]:
     """Add files that no version lists yet, and return their folders: one for
-    each date, or with ``by_file`` for each value of the column ``file`` and date."""
+    each value of the column ``date``, or with ``by_file`` for each value of the
+    column ``file`` and date."""
     spark, load = rows.sparkSession, f"load={uuid.uuid4().hex[:12]}"
     if by_file:
-        rows.write.partitionBy("file", "block_date").parquet(f"{root}/{table}/{load}")
+        rows.write.partitionBy("file", date).parquet(f"{root}/{table}/{load}")
     else:
-        rows.write.partitionBy("block_date").parquet(f"{root}/{table}/{load}/file=0")
+        rows.write.partitionBy(date).parquet(f"{root}/{table}/{load}/file=0")
     return [f"{load}/{f}/{d}" for f in _names(spark, f"{root}/{table}/{load}") if f.startswith("file=")
-            for d in _names(spark, f"{root}/{table}/{load}/{f}") if d.startswith("block_date=")]
+            for d in _names(spark, f"{root}/{table}/{load}/{f}") if d.startswith(f"{date}=")]

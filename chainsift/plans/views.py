@@ -43,8 +43,14 @@ def reduced_transactions(raw_txs: DataFrame) -> DataFrame:
 
 def in_period(reduced: DataFrame, as_of, first_day: int, last_day: int) -> DataFrame:
     """Wallet-sent rows from midnight ``first_day`` days before ``as_of`` to
-    midnight ``last_day`` days before it, both bounds included."""
+    midnight ``last_day`` days before it, both bounds included.
+
+    Of rows stored by ``tx_date``, only the dates of the period are read."""
     lo, hi = period_start(as_of, first_day), period_start(as_of, last_day)
+    if "tx_date" in reduced.columns:
+        as_of_day = F.lit(str(as_of)).cast("date")
+        reduced = reduced.where(F.col("tx_date").between(F.date_sub(as_of_day, first_day),
+                                                         F.date_sub(as_of_day, last_day)))
     return reduced.where(is_wallet("from_address") & F.col("timestamp").between(lo, hi))
 
 
@@ -71,11 +77,7 @@ def refresh_views(spark: SparkSession, raw_txs: DataFrame, root: str,
     stored = spark.read.parquet(reduced_path)
     views = {}
     for name, (first, last) in {"current_period": (30, 0), "previous_period": (60, 31)}.items():
-        lo_day = F.date_sub(F.lit(str(as_of)).cast("date"), first)
-        hi_day = F.date_sub(F.lit(str(as_of)).cast("date"), last)
-        # The tx_date range prunes partitions; the exact bounds come after.
-        period = in_period(stored.where(F.col("tx_date").between(lo_day, hi_day)),
-                           as_of, first, last)
+        period = in_period(stored, as_of, first, last)
         path = f"{root}/{name}"
         period.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tx_date").parquet(path)
         views[name] = path

@@ -7,6 +7,8 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from chainsift.operators import checks as K
 from chainsift.operators.clean import clean_transactions
@@ -197,13 +199,16 @@ def test_dedup_strategies_agree(spark, data_dir):
     from chainsift.operators.dedup import latest_per_hash
 
     clean = clean_transactions(read_table(spark, os.path.join(data_dir, "odd"), "chain_txs"))
-    direct = latest_per_hash(clean, None, split_min_bytes=1 << 62)
-    split = latest_per_hash(clean, None, split_min_bytes=0)
-    capped = latest_per_hash(clean, None, max_repeated=0, split_min_bytes=0)
-    want = normalise(direct.collect())
-    assert normalise(split.collect()) == want
-    assert normalise(capped.collect()) == want
-    assert direct.count() == clean.select("hash").distinct().count()
+    broadcast = latest_per_hash(clean, None)
+    shuffled = latest_per_hash(clean, None, max_repeated=0)
+    # The same choice by ranking all rows of a hash.
+    order = [F.desc("block_number"), F.desc("transaction_index"), "timestamp", "from_address", "to_address",
+             *[c for c in clean.columns if c not in ("hash", "block_number", "transaction_index", "timestamp",
+                                                     "from_address", "to_address")]]
+    ranked = clean.withColumn("n", F.row_number().over(Window.partitionBy("hash").orderBy(*order))).where("n = 1")
+    want = normalise(ranked.select(*broadcast.columns).collect())
+    assert normalise(broadcast.collect()) == want
+    assert normalise(shuffled.collect()) == want
 
 
 def test_distinct_rows_strategies_agree(spark, data_dir):
