@@ -150,6 +150,20 @@ LEFT JOIN reduced r
 GROUP BY 1
 """
 
+ACTIVE_WALLETS_BY_WINDOW = _W + """
+SELECT CAST(d.day AS DATE) AS day,
+       count(DISTINCT r.from_address) FILTER (r.timestamp >= CAST(d.day AS DATE)) AS wallets_1d,
+       count(DISTINCT r.from_address)
+         FILTER (r.timestamp >= CAST(d.day AS DATE) - INTERVAL 6 DAY) AS wallets_7d,
+       count(DISTINCT r.from_address) AS wallets_30d
+FROM generate_series(DATE '2023-12-01', DATE '2024-03-01', INTERVAL 1 DAY) AS d(day)
+LEFT JOIN reduced r
+  ON starts_with(r.from_address, 'hx')
+ AND r.timestamp >= CAST(d.day AS DATE) - INTERVAL 29 DAY
+ AND r.timestamp < CAST(d.day AS DATE) + INTERVAL 1 DAY
+GROUP BY 1
+"""
+
 TOP_DESTINATIONS_PER_DAY = _W + """
 SELECT day, CAST(rank AS INTEGER) AS rank, to_address, tx_count FROM (
   SELECT day, to_address, tx_count,
@@ -883,6 +897,7 @@ DUCKDB_SQL = {
     "address_labels": ADDRESS_LABELS,
     "daily_activity": DAILY_ACTIVITY,
     "daily_new_wallets": DAILY_NEW_WALLETS,
+    "active_wallets_by_window": ACTIVE_WALLETS_BY_WINDOW,
     "rolling_30d_active_wallets": ROLLING_30D_ACTIVE_WALLETS,
     "top_destinations_per_day": TOP_DESTINATIONS_PER_DAY,
     "wallet_retention": WALLET_RETENTION,

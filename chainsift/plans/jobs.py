@@ -23,6 +23,7 @@ from chainsift.operators import events as E
 from chainsift.operators import graph as G
 from chainsift.operators import models as M
 from chainsift.operators import sketches as S
+from chainsift.operators import wallet_bitmaps as WB
 from chainsift.operators.dedup import distinct_rows
 from chainsift.plans import catalog as CAT
 from chainsift.plans import kept as KT
@@ -379,6 +380,16 @@ def rolling_30d_active_wallets(spark, root, start="2023-12-01", end="2024-03-01"
                                     start, end)
 
 
+def active_wallets_by_window(spark, root, start="2023-12-01", end="2024-03-01"):
+    """For every day in a range, the distinct wallets of that day, of the week and of
+    the 30 days up to it, from stored daily bitmaps."""
+    base = run_dir(spark, "wallet-bitmaps")
+    days = materialize(spark, WB.wallet_days(_by_hash(spark, root, "from_address", "timestamp")), f"{base}/days")
+    numbers = materialize(spark, WB.number_wallets(days), f"{base}/numbers")
+    bitmaps = materialize(spark, WB.daily_bitmaps(days, numbers), f"{base}/bitmaps")
+    return WB.active_wallets(bitmaps, start, end, {"wallets_1d": 1, "wallets_7d": 7, "wallets_30d": 30})
+
+
 def top_destinations_per_day(spark, root, k: int = 5):
     """The busiest destinations of each day."""
     return A.top_destinations_per_day(_by_hash(spark, root, "to_address", "timestamp"), k)
@@ -386,7 +397,7 @@ def top_destinations_per_day(spark, root, k: int = 5):
 
 def wallet_retention(spark, root, as_of=AS_OF):
     """Wallets of the previous period that stay or leave, and new ones."""
-    reduced = _by_hash(spark, root, "from_address", "to_address", "timestamp")
+    reduced = _by_hash(spark, root, *_SLIM)
     return A.wallet_retention(V.previous_period(reduced, as_of), V.current_period(reduced, as_of))
 
 

@@ -29,6 +29,7 @@ from chainsift.functions.scalar import event_time
 from chainsift.operators.clean import clean_transactions
 from chainsift.operators.dedup import latest_per_hash
 from chainsift.plans import versions as V
+from chainsift.plans.views import by_date
 from chainsift.schemas import TX_TYPED
 from chainsift.session import bounded_broadcast, ensure_checkpoint_dir, hadoop_fs, shared_dir
 
@@ -55,7 +56,7 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str) -> list[str]:
-    return V.write_folders(rows.repartitionByRange("tx_date", "block_number"), path, TABLE, date="tx_date")
+    return V.write_folders(by_date(rows), path, TABLE, date="tx_date")
 
 
 def take_in(spark: SparkSession, path: str, folders: list[str], arrived: DataFrame) -> list[str]:

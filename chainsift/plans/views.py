@@ -63,16 +63,19 @@ def previous_period(reduced: DataFrame, as_of=DEFAULT_AS_OF, first_day: int = 60
     return in_period(reduced, as_of, first_day, last_day)
 
 
+def by_date(rows: DataFrame) -> DataFrame:
+    """``rows`` laid out for writing by ``tx_date``: each task holds few dates, and
+    a busy date spreads over several tasks once Spark has seen its size."""
+    return rows.hint("rebalance", F.col("tx_date"))
+
+
 def refresh_views(spark: SparkSession, raw_txs: DataFrame, root: str,
                   as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write ``reduced_trans`` in full, then both periods derived from the
     written copy, each split by ``tx_date``.  Returns (view, row_count)."""
     reduced_path = f"{root}/reduced_trans"
     (reduced_transactions(raw_txs)
-     .withColumn("tx_date", F.to_date("timestamp"))
-     # Range partitioning keeps each task's rows within few dates while a
-     # busy date still spreads over several tasks.
-     .repartitionByRange("tx_date", "from_address")
+     .withColumn("tx_date", F.to_date("timestamp")).transform(by_date)
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tx_date").parquet(reduced_path))
     stored = spark.read.parquet(reduced_path)
     views = {}
