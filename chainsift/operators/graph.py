@@ -86,44 +86,52 @@ def wallet_components(txs: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 300, check_every: int = 5) -> DataFrame:
+             max_rounds: int = 300, check_every: int = 5,
+             links_together: int = 1_000_000) -> DataFrame:
     """PageRank over weighted directed ``edges(src, dst, weight)``.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u) * w(u,v) / out(u)
               + dangling mass / N), summing to 1.  Power iteration runs until
     the L1 change is below ``tol``; the dangling mass is a scalar subquery
     of each round, so a round is one checkpointed job.
+
+    The links of a busy node are dealt to parts of about ``links_together``, and
+    its rank is sent to each part, so no task holds all of them.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w")).checkpoint()
-    links = (edges.join(out_w, "src")
-             .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
-             .repartition("src").checkpoint())
-    nodes = (edges.select(F.col("src").alias("node"))
-             .unionByName(edges.select(F.col("dst").alias("node"))).distinct().checkpoint())
+    out = (edges.groupBy("src").agg(
+        F.sum("weight").alias("out_w"),
+        F.ceil(F.count(F.lit(1)) / links_together).cast("int").alias("parts")).checkpoint())
+    links = (edges.join(out, "src")
+             .select("src", F.pmod(F.xxhash64("dst"), "parts").cast("int").alias("part"), "dst",
+                     (F.col("weight") / F.col("out_w")).alias("p"))
+             .repartition("src", "part").checkpoint())
+    # A node without links of its own has no parts.
+    nodes = (edges.select(F.col("dst").alias("node"), F.lit(0).alias("parts"))
+             .unionByName(out.select(F.col("src").alias("node"), "parts"))
+             .groupBy("node").agg(F.max("parts").alias("parts")).checkpoint())
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(None).cast("double").alias("rank"))
-    sources = out_w.select(F.col("src").alias("node"))
-    rank = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
+    rank = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     for i in range(1, max_rounds + 1):
-        dangling = rank.join(sources, "node", "left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (links.join(rank.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node"))
+        dangling = rank.where("parts = 0").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        sent = rank.where("parts > 0").select(
+            F.col("node").alias("src"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"), "rank")
+        contrib = (links.join(sent, ["src", "part"]).groupBy(F.col("dst").alias("node"))
                    .agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
         new = (nodes.join(contrib, "node", "left")
-               .select("node", (F.lit((1 - damping) / n)
-                                + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n))
+               .select("node", "parts", (F.lit((1 - damping) / n)
+                                         + damping * (F.coalesce("c", F.lit(0.0)) + dangling / n))
                        .alias("rank"))
                .checkpoint())
         if i % check_every == 0:
-            change = (new.join(rank.withColumnRenamed("rank", "old"), "node")
+            change = (new.join(rank.select("node", F.col("rank").alias("old")), "node")
                       .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
             rank = new
             if change is not None and change < tol:
-                return rank
+                return rank.select("node", "rank")
         else:
             rank = new
     raise RuntimeError(f"ranks still change after {max_rounds} rounds")

@@ -90,6 +90,17 @@ def test_rank_matches_exact_solution(spark, data_dir):
     assert max(abs(got[k] - want[k]) for k in want) < 1e-10
 
 
+def test_rank_with_the_links_of_a_busy_wallet_in_several_parts(spark):
+    # Made-up transfers: one wallet sends to forty others, some of which answer.
+    edges = [("hub", f"w{i}", 1 + i % 4) for i in range(40)] + [(f"w{i}", "hub", 2) for i in range(0, 40, 3)]
+    edges += [("w1", "w2", 5), ("w2", "w1", 1)]
+    want = _exact_pagerank(edges)
+    df = spark.createDataFrame(edges, "src string, dst string, weight long")
+    got = {r.node: r.rank for r in G.pagerank(df, tol=1e-6, links_together=3).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-5
+
+
 def _auc(labels, scores):
     labels = np.asarray(labels)
     scores = np.asarray(scores, dtype=float)
