@@ -28,15 +28,6 @@ from chainsift.session import BROADCAST_ROW_LIMIT, bounded_broadcast, ensure_che
 
 _ORDER = ["block_number", "transaction_index", "timestamp", "from_address", "to_address"]
 
-# Estimated input size above which unrepeated rows bypass ``distinct``.
-SPLIT_MIN_BYTES = 256 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's size estimate of ``df``'s optimized plan (no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size if isinstance(size, int) else int(size.toString())
-
 
 def latest_per_hash(clean: DataFrame, columns=None,
                     max_repeated: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -84,25 +75,19 @@ def _pick(clean: DataFrame, wanted) -> DataFrame:
     return best.select(*[out[c].alias(c) for c in names])
 
 
-def distinct_rows(df: DataFrame, max_repeated: int = BROADCAST_ROW_LIMIT,
-                  split_min_bytes: int = SPLIT_MIN_BYTES) -> DataFrame:
+def distinct_rows(df: DataFrame, max_repeated: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """``df.distinct()``, without shuffling rows that cannot be repeats.
 
     Exact repeats share a 64-bit hash of the whole row, so a row whose hash
-    occurs once is unique.  Hashes are counted on that one column; when the
-    shared hashes are proven few they are broadcast, unique rows pass
-    through, and only rows with a shared hash (repeats, or rare collisions)
-    go through an exact ``distinct``.  Small inputs use ``distinct`` directly.
+    occurs once is unique and passes through.  Only rows with a shared hash
+    (repeats, or rare collisions) go through an exact ``distinct``.  The shared
+    hashes are broadcast when they are proven few, and joined by shuffle otherwise.
     """
-    if estimated_bytes(df) < split_min_bytes:
-        return df.distinct()
+    ensure_checkpoint_dir(df.sparkSession)
     cols = df.columns
     tagged = df.withColumn("_row_hash", F.xxhash64(*[F.col(c) for c in cols]))
-    shared = (tagged.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") > 1).select("_row_hash"))
-    if shared.limit(max_repeated + 1).count() > max_repeated:
-        return df.distinct()
-    rep = F.broadcast(shared)
-    unique = tagged.join(rep, "_row_hash", "left_anti").select(*cols)
-    repeats = tagged.join(rep, "_row_hash", "left_semi").select(*cols).distinct()
-    return unique.unionByName(repeats)
+    shared = bounded_broadcast(
+        tagged.groupBy("_row_hash").agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1).select("_row_hash").checkpoint(), max_repeated)
+    return (tagged.join(shared, "_row_hash", "left_anti").select(*cols)
+            .unionByName(tagged.join(shared, "_row_hash", "left_semi").select(*cols).distinct()))

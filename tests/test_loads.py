@@ -217,5 +217,5 @@ def test_distinct_rows_strategies_agree(spark, data_dir):
     for name in ("event_logs", "tx_receipts", "chain_txs"):
         df = read_table(spark, os.path.join(data_dir, "odd"), name)
         want = normalise(df.distinct().collect())
-        assert normalise(distinct_rows(df, split_min_bytes=0).collect()) == want
-        assert normalise(distinct_rows(df, max_repeated=0, split_min_bytes=0).collect()) == want
+        assert normalise(distinct_rows(df).collect()) == want
+        assert normalise(distinct_rows(df, max_repeated=0).collect()) == want
