@@ -7,7 +7,8 @@ a role or text is escaped, so that the output can always be read back exactly.
 
 Edge cases: a null role or text is empty; fields that no layout uses are
 ignored; an unknown layout gives null turns, never a guess; repeated turns are
-kept, ordered by role and text; an empty table gives an empty result.
+kept, ordered by role and text; an empty table gives an empty result.  Text
+columns never enter a VARIANT; a record of nested messages must fit into one.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def turn(role: str, text: str) -> str:
 
 
 def field(name: str) -> str:
-    return f"try_variant_get(record, '$.{name}', 'string')"
+    return f"coalesce(flat.{name}, try_variant_get(record, '$.{name}', 'string'))"
 
 
 def message_list(name: str, role: str, text: str) -> str:
@@ -41,8 +42,8 @@ def message_list(name: str, role: str, text: str) -> str:
             f" AS role, m.{text} AS text))")
 
 
-# Nested field names of a layout, in order -> its turns, as SQL over a VARIANT
-# column named "record".
+# Nested field names of a layout, in order -> its turns, as SQL over the VARIANT
+# column "record" and the text columns of the row, "flat".
 LAYOUTS = {
     "role text": f"array({turn('role', 'text')})",
     "content role": f"array({turn('role', 'content')})",
@@ -73,8 +74,14 @@ def field_paths(record: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(paths, r"(?<=<) ", ""), r"^OBJECT<(.*)>$", "$1")
 
 
+def flat_texts(columns: list[str]) -> Column:
+    """The column ``flat``: these text columns, and null for every other field."""
+    return F.struct(*[F.col(c) if c in columns else F.lit(None).cast("string").alias(c)
+                      for c in FIELDS]).alias("flat")
+
+
 def record_turns() -> Column:
-    """The canonical turns of the VARIANT column ``record``; null for an
+    """The canonical turns of the columns ``record`` and ``flat``; null for an
     unknown layout."""
     fingerprint = F.xxhash64(field_paths(F.col("record")))
     turns = F.lit(None).cast(TURNS)
@@ -84,13 +91,24 @@ def record_turns() -> Column:
                                                  F.coalesce(t["text"], F.lit("")).alias("text")))
 
 
+def read_records(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Rows as (key, _order, flat, record).
+
+    Text columns are read as they are; the VARIANT, whose size is limited, only
+    says that they have a value.
+    """
+    fields = {f.name: f.dataType.simpleString() for f in rows.schema if f.name in FIELDS}
+    texts = [c for c, kind in fields.items() if kind == "string"]
+    return rows.select(
+        F.col(key), F.col(order).alias("_order"), flat_texts(texts),
+        F.to_variant_object(F.struct(*[F.when(F.col(c).isNotNull(), F.lit("")).alias(c) if c in texts else c
+                                       for c in fields])).alias("record"))
+
+
 def conversations(rows: DataFrame, key: str, order: str) -> DataFrame:
     """(key, turns): the records of one conversation, each in any layout, as
     one list of turns."""
-    fields = [c for c in rows.columns if c in FIELDS]
-    records = rows.select(F.col(key), F.col(order).alias("_order"),
-                          F.to_variant_object(F.struct(*fields)).alias("record"))
-    turns = records.select(key, "_order", record_turns().alias("turns"))
+    turns = read_records(rows, key, order).select(key, "_order", record_turns().alias("turns"))
     return turns.groupBy(key).agg(F.flatten(F.transform(
         F.array_sort(F.collect_list(F.struct("_order", "turns"))), lambda t: t["turns"])).alias("turns"))
 

@@ -177,7 +177,7 @@ def test_neighbours_of_odd_vectors(spark):
 def test_layouts(spark, record, turns):
     """Records made up for the tests."""
     frame = spark.createDataFrame([(json.dumps(record),)], "j string")
-    got = frame.select(F.parse_json("j").alias("record")).select(chat.record_turns().alias("t")).first()["t"]
+    got = frame.select(F.parse_json("j").alias("record"), chat.flat_texts([])).select(chat.record_turns().alias("t")).first()["t"]
     assert (None if got is None else [tuple(t) for t in got]) == turns
 
 
@@ -197,3 +197,14 @@ def test_chats_are_read_back(spark):
                                  hashlib.sha256(loss.encode()).hexdigest(), len(formats[c]))
         assert formats[c].count("<|end|>") == 5 and "[INST]" not in formats[c]
     assert chat.conversation_digests(frame.limit(0)).collect() == []
+
+
+def test_texts_stay_out_of_the_variant(spark):
+    # Made-up turns: a long one, one empty, one null.
+    rows = spark.range(3).select(
+        F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.lit("user").alias("role"),
+        F.when(F.col("id") == 0, F.repeat(F.lit("long"), 500_000)).when(F.col("id") == 1, "").alias("text"))
+    records = chat.read_records(rows, "conv_id", "turn")
+    assert max(len(r[0]) for r in records.select(F.to_json("record")).collect()) < 40
+    got = chat.conversations(rows, "conv_id", "turn").select(F.transform("turns", lambda t: F.length(t["text"])))
+    assert got.first()[0] == [2_000_000, 0, 0]
