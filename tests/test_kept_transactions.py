@@ -86,6 +86,16 @@ def test_stop_before_publishing_leaves_the_table(spark, raw, tmp_path, monkeypat
     assert _rows(spark, kept.follow(spark, source, table)) == _by_window(spark.read.parquet(source))
 
 
+def test_step_limits_are_stored(spark, raw, tmp_path):
+    source = str(tmp_path / "source")
+    raw.write.parquet(source)
+    held = kept.read_kept(spark, kept.follow(spark, source, str(tmp_path / "table")), ["hash", "step_limit"])
+    want = {(r.hash, r.step_limit) for r in clean_transactions(raw).select("hash", "step_limit").collect()}
+    got = {tuple(r) for r in held.collect()}
+    assert got <= want
+    assert any(limit is not None for _, limit in got)
+
+
 @pytest.mark.parametrize("name", ["current_period", "previous_period"])
 def test_periods_read_only_their_dates(spark, sf01, name):
     plan = getattr(jobs, name)(spark, sf01)._jdf.queryExecution().executedPlan().toString()
