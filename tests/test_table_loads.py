@@ -70,3 +70,19 @@ def test_ranges_to_reexport_across_stretches(spark, odd, monkeypatch):
     monkeypatch.setattr(checks, "HEIGHTS_TOGETHER", 5)
     assert sorted(map(str, jobs.blocks_to_reexport(spark, odd).collect())) == whole
     assert len(whole) > 3
+
+
+def test_heights_far_apart_are_not_listed(spark, odd):
+    """Made-up chain of three heights, the last a million million above."""
+    far = 10 ** 12
+    blocks = spark.createDataFrame([(n, f"b{n}") for n in (5, 6, far)], "number long, hash string")
+    txs = spark.createDataFrame([(f"t{n}", n, 0, None) for n in (5, 6, far)],
+                                "hash string, block_number long, transaction_index long, block_date date")
+    receipts = spark.createDataFrame(
+        [(f"t{n}", n, 0, 10, total) for n, total in ((5, 10), (6, 11), (far, 10))],
+        "transaction_hash string, block_number long, transaction_index long, step_used long, "
+        "cumulative_step_used long")
+    logs = spark.createDataFrame([(far + 2, 0)], "block_number long, log_index long")
+    got = checks.blocks_to_reexport(blocks, txs, receipts, logs, receipts).collect()
+    assert sorted(map(tuple, got)) == [(6, far - 1, ["blocks", "transactions", "receipts"]),
+                                       (far + 1, far + 2, ["blocks", "transactions"])]
