@@ -100,11 +100,14 @@ def block_numbers(ranges: DataFrame, day_col: str = "block_day") -> DataFrame:
 
 def _keys(df: DataFrame, key: str, carry, workers: int) -> DataFrame:
     """One row per key (the smallest carried values win), spread over
-    ``workers`` partitions."""
-    if not carry:
-        return df.select(key).distinct().repartition(workers)
-    return (df.groupBy(key).agg(F.min(F.struct(*carry)).alias("_c"))
-            .select(key, *[F.col(f"_c.{c}").alias(c) for c in carry]).repartition(workers))
+    ``workers`` partitions in order, so that a request asks for neighbouring
+    keys, which a node finds together."""
+    if carry:
+        once = (df.groupBy(key).agg(F.min(F.struct(*carry)).alias("_c"))
+                .select(key, *[F.col(f"_c.{c}").alias(c) for c in carry]))
+    else:
+        once = df.select(key).distinct()
+    return once.repartitionByRange(workers, key).sortWithinPartitions(key)
 
 
 def extract_blocks(numbers: DataFrame, fetch, providers: Sequence[str],
