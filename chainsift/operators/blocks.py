@@ -26,6 +26,26 @@ def block_range_by_day(blocks: DataFrame) -> DataFrame:
             .agg(F.min("number").alias("start_block"), F.max("number").alias("end_block")))
 
 
+# A day has about 43,200 blocks, one every two seconds: a hole of this length
+# lies between chains or tables, not within a day.
+HOLE = 100_000
+
+
+def export_ranges(blocks: DataFrame) -> DataFrame:
+    """Heights to export for every day: ``block_range_by_day``, cut at multiples
+    of ``HOLE`` and without the pieces in which no block is known at all.
+
+    One block with a wrong time or height would otherwise make a day's range as
+    long as the chain, or far longer.
+    """
+    piece = F.floor(F.col("number") / HOLE) * HOLE
+    known = blocks.where(F.col("number").isNotNull()).select(piece.alias("piece")).distinct()
+    days = F.broadcast(block_range_by_day(blocks))  # one row for each day
+    last = F.col("piece") + HOLE - 1
+    return known.join(days, (F.col("start_block") <= last) & (F.col("end_block") >= F.col("piece"))).select(
+        "block_day", F.greatest("start_block", "piece").alias("start_block"), F.least("end_block", last).alias("end_block"))
+
+
 def block_interval_stats(blocks: DataFrame) -> DataFrame:
     """Daily count, min, max and mean of seconds between consecutive heights.
 

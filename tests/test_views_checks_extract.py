@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chainsift.operators import checks as K
 from chainsift.plans import views as V
+from chainsift.operators.blocks import export_ranges
 from chainsift.plans.export import export_blocks_and_transactions, read_exported_transactions
 from chainsift.schemas import BLOCK_RAW, LOG_RAW, RECEIPT_RAW, TX_RAW
 from chainsift.sources import extract as XT
@@ -75,6 +76,17 @@ def test_extraction_fails_over_and_splits(spark, tmp_path):
                    for n in range(10, 17)]
 
 
+def test_ranges_to_export_leave_out_holes(spark):
+    """Made-up chain with one block a million million heights above the others."""
+    noon = 1704110400  # 2024-01-01
+    blocks = spark.createDataFrame(
+        [(99_990, noon), (100_020, noon + 60), (10 ** 12, noon + 120), (100_021, noon + 86_400)],
+        "number long, timestamp long")
+    got = [(str(r[0]), r[1], r[2]) for r in export_ranges(blocks).collect()]
+    assert sorted(got) == [("2024-01-01", 99_990, 99_999), ("2024-01-01", 100_000, 199_999),
+                           ("2024-01-01", 10 ** 12, 10 ** 12), ("2024-01-02", 100_021, 100_021)]
+
+
 def test_extraction_raises_last_error_when_all_fail(spark):
     ranges = spark.createDataFrame([(dt.date(2024, 1, 1), 1, 2)],
                                    "block_day date, start_block bigint, end_block bigint")
