@@ -93,9 +93,10 @@ def _with_fields(schema: T.StructType, keys: DataFrame, carry) -> T.StructType:
 
 
 def block_numbers(ranges: DataFrame, day_col: str = "block_day") -> DataFrame:
-    """(number, block_date) for every height of each day's [start, end]."""
-    return ranges.select(F.col(day_col).alias("block_date"),
-                         F.explode(F.sequence("start_block", "end_block")).alias("number"))
+    """(number, block_date) for every height of each day's [start, end]; a range
+    listed under several days counts for the first of them."""
+    return (ranges.groupBy("start_block", "end_block").agg(F.min(day_col).alias("block_date"))
+            .select("block_date", F.explode(F.sequence("start_block", "end_block")).alias("number")))
 
 
 def _keys(df: DataFrame, key: str, carry, workers: int) -> DataFrame:

@@ -87,6 +87,13 @@ def test_ranges_to_export_leave_out_holes(spark):
                            ("2024-01-01", 10 ** 12, 10 ** 12), ("2024-01-02", 100_021, 100_021)]
 
 
+def test_a_range_of_several_days_is_listed_once(spark):
+    ranges = spark.createDataFrame([(dt.date(2024, 1, d), 10, 12) for d in (3, 2, 4)] + [(dt.date(2024, 1, 5), 12, 13)],
+                                   "block_day date, start_block bigint, end_block bigint")
+    got = sorted((str(r.block_date), r.number) for r in XT.block_numbers(ranges).collect())
+    assert got == [("2024-01-02", n) for n in (10, 11, 12)] + [("2024-01-05", n) for n in (12, 13)]
+
+
 def test_extraction_raises_last_error_when_all_fail(spark):
     ranges = spark.createDataFrame([(dt.date(2024, 1, 1), 1, 2)],
                                    "block_day date, start_block bigint, end_block bigint")
