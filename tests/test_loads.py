@@ -219,3 +219,26 @@ def test_distinct_rows_strategies_agree(spark, data_dir):
         want = normalise(df.distinct().collect())
         assert normalise(distinct_rows(df).collect()) == want
         assert normalise(distinct_rows(df, max_repeated=0).collect()) == want
+
+
+def _rows_of(spark, *heights):
+    """Made-up transactions, one for each height."""
+    known = {"hash": F.concat(F.lit("t"), "id"), "block_number": F.col("id"), "transaction_index": F.lit(0),
+             "block_date": F.lit("2024-01-01")}
+    return spark.createDataFrame([(h,) for h in heights], "id long").select(
+        *[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LD.TRANSACTIONS.schema])
+
+
+@pytest.fixture
+def stored_columns(spark, monkeypatch):
+    """Columns of every DataFrame that is stored between steps."""
+    found, kind = [], type(spark.range(1))
+    real = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *a: found.append(df.columns) or real(df, *a))
+    return found
+
+
+def test_append_stores_no_whole_rows_between_steps(spark, tmp_path, stored_columns):
+    LD.append_files(spark, str(tmp_path), _rows_of(spark, 1, 2), ["hash"])
+    assert LD.read_loaded(spark, str(tmp_path)).count() == 2
+    assert stored_columns and not any("data" in columns for columns in stored_columns)
