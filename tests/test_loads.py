@@ -242,3 +242,10 @@ def test_append_stores_no_whole_rows_between_steps(spark, tmp_path, stored_colum
     LD.append_files(spark, str(tmp_path), _rows_of(spark, 1, 2), ["hash"])
     assert LD.read_loaded(spark, str(tmp_path)).count() == 2
     assert stored_columns and not any("data" in columns for columns in stored_columns)
+
+
+def test_merge_stores_no_whole_rows_between_steps(spark, tmp_path, stored_columns):
+    for heights in ((1, 2), (2, 3)):
+        LD.replace_by_block(spark, str(tmp_path), _rows_of(spark, *heights))
+    assert sorted(r.block_number for r in LD.read_loaded(spark, str(tmp_path)).collect()) == [1, 2, 3]
+    assert stored_columns and not any("data" in columns for columns in stored_columns)
