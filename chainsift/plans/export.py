@@ -68,19 +68,17 @@ def export_receipts_and_logs(spark: SparkSession, hashes: DataFrame, fetch, prov
     X.log_exported(spark, export_root, "receipts", days,
                    spark.read.parquet(responses).select("block_date"))
     X.log_exported(spark, export_root, "logs", days,
-                   X.read_export_json(spark, paths["logs"], X.LOG_EXPORT_LAYOUT)
-                   .select(F.col("block_date").cast("date")))
+                   X.read_export_json(spark, paths["logs"], X.dated(X.LOG_EXPORT_LAYOUT))
+                   .select("block_date"))
     return paths
 
 
 def read_exported_blocks(spark: SparkSession, path: str) -> DataFrame:
-    df = X.read_export_csv(spark, path, BLOCK_LAYOUT)
-    return X.with_partition_column(df)
+    return X.read_export_csv(spark, path, X.dated(BLOCK_LAYOUT))
 
 
 def read_exported_transactions(spark: SparkSession, path: str) -> DataFrame:
-    df = X.read_export_csv(spark, path, X.TX_EXPORT_LAYOUT)
-    return X.with_partition_column(df)
+    return X.read_export_csv(spark, path, X.dated(X.TX_EXPORT_LAYOUT))
 
 
 def backfill(spark: SparkSession, ranges: DataFrame, start, end, fetch_blocks,

@@ -96,6 +96,12 @@ def write_export_json(df: DataFrame, root: str, table: str, columns,
 LOG_EXPORT_LAYOUT = _struct(LOG_COLUMNS)
 
 
+def dated(layout: T.StructType, name: str = "block_date") -> T.StructType:
+    """``layout`` with the date that the folders are named by.  An export without
+    rows has no such folders, so its date column is known from the layout only."""
+    return T.StructType([*layout.fields, T.StructField(name, T.DateType())])
+
+
 def read_export_json(spark: SparkSession, path: str, layout: T.StructType) -> DataFrame:
     """Read JSON lines by key: unknown keys are ignored, missing keys are
     NULL and a malformed line fails the read."""

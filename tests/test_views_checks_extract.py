@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from chainsift.operators import checks as K
 from chainsift.plans import views as V
 from chainsift.operators.blocks import export_ranges
-from chainsift.plans.export import export_blocks_and_transactions, read_exported_transactions
+from chainsift.plans.export import backfill, export_blocks_and_transactions, read_exported_transactions
 from chainsift.schemas import BLOCK_RAW, LOG_RAW, RECEIPT_RAW, TX_RAW
 from chainsift.sources import extract as XT
+from chainsift.sources.export_files import read_export_log
 from chainsift.sources.tables import read_table
 from tests.compare import normalise
 
@@ -76,6 +77,30 @@ def test_extraction_fails_over_and_splits(spark, tmp_path):
                    for n in range(10, 17)]
 
 
+def fetch_nothing(provider, keys):
+    return []
+
+
+def fetch_receipts_without_logs(provider, hashes):
+    """Made-up receipts of transactions that emitted no event."""
+    return [{"transaction_hash": h, "transaction_index": 0, "block_number": int(h[1:]), "logs": []} for h in hashes]
+
+
+@pytest.mark.parametrize("fetch_blocks, fetch_receipts, want", [
+    (fetch_nothing, fetch_nothing, {("blocks", 0), ("transactions", 0)}),
+    (fetch_empty_blocks, fetch_receipts_without_logs,
+     {("blocks", 5), ("transactions", 5), ("receipts", 5), ("logs", 0)}),
+], ids=["no blocks", "no events"])
+def test_backfill_of_a_day_without_rows(spark, tmp_path, fetch_blocks, fetch_receipts, want):
+    day = dt.date(2024, 1, 1)
+    ranges = spark.createDataFrame([(day, 10, 14)], "block_day date, start_block bigint, end_block bigint")
+    backfill(spark, ranges, day, day, fetch_blocks, ["good"], fetch_receipts, ["good"], str(tmp_path / "export"),
+             str(tmp_path / "table"), str(tmp_path / "work"), workers=2)
+    log = read_export_log(spark, str(tmp_path / "export")).collect()
+    assert {(r.table_name, r.row_count) for r in log} == want
+    assert {r.block_date for r in log} == {day}
+
+
 def test_ranges_to_export_leave_out_holes(spark):
     """Made-up chain with one block a million million heights above the others."""
     noon = 1704110400  # 2024-01-01
